@@ -156,3 +156,165 @@ JOIN (SELECT DISTINCT video_id, user_id FROM ev
       WHERE event = 'created' AND video_id IS NOT NULL AND user_id IS NOT NULL) c
   ON c.video_id = v.id
 WHERE v.listed IS NOT NULL AND v.listed <> c.user_id"""
+
+# ---------------------------------------------------------------------------------------------
+# Users.  RE2 has no look-around, so the word boundaries of the e-mail check are spelled out
+# as alternatives that consume the neighbouring character.
+
+_W = r"[\pL\pN_]"
+_NW = r"[^\pL\pN_]"
+EMAIL_SEARCH_RE2 = (
+    r"(?:(?:^|" + _NW + r")[A-Za-z0-9]|" + _W + r"[.%+-])[A-Za-z0-9._%+-]*"
+    r"@[A-Za-z0-9.-]+\.[A-Z|a-z]+(?:[A-Za-z](?:$|" + _NW + r")|\|" + _W + r")")
+EMAIL_FULL_RE2 = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9.-]+\.[A-Z|a-z]+[A-Za-z]"
+EMAIL_LOOSE_RE2 = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+.[A-Za-z]{2,6}"
+URL_PATTERN_RE2 = r"(http|https)://(www.)?[a-zA-Z0-9@:%._+~#?&/=]{2,256}\.[a-z]{2,6}\b"
+
+_USER_COLS = "id, fname, lname, email, country, subscription, categories"
+
+
+def _user_flags(table: str, extra: str = "") -> str:
+    return f"""
+SELECT {_USER_COLS}{extra},
+       coalesce(fname <> '' AND lname <> '', false) AS names_ok,
+       coalesce(regexp_matches(email, '{EMAIL_SEARCH_RE2}'), false) AS email_search,
+       coalesce(regexp_full_match(email, '{EMAIL_FULL_RE2}'), false) AS email_full,
+       coalesce(regexp_matches(email, '{EMAIL_LOOSE_RE2}'), false) AS email_loose,
+       coalesce(country IN (SELECT code FROM country_codes), false) AS country_ok,
+       coalesce(subscription IN ('0', '1'), false) AS subscription_ok,
+       NOT coalesce(id IS NULL OR fname IS NULL OR lname IS NULL
+                    OR NOT regexp_matches(email, '{EMAIL_LOOSE_RE2}') OR country IS NULL
+                    OR subscription NOT IN ('0', '1'), false) AS warehouse_ok
+FROM {table}"""
+
+
+def _with_profiles(flags_sql: str) -> str:
+    return f"""
+SELECT *, names_ok AND email_search AND country_ok AND subscription_ok AS standard_ok,
+       names_ok AND email_full AND country_ok AND subscription_ok AS strict_ok
+FROM ({flags_sql})"""
+
+
+_UF = "uf AS (" + _with_profiles(_user_flags("users")) + ")"
+_DF = "df AS (" + _with_profiles(_user_flags("user_deltas", ", delivery")) + ")"
+
+user_rule_flags = "WITH " + _UF + f"""
+SELECT {_USER_COLS}, names_ok, email_search, email_full, email_loose, country_ok,
+       subscription_ok, standard_ok, strict_ok, warehouse_ok FROM uf"""
+
+
+def _split(flag: str) -> str:
+    return "WITH " + _UF + f"""
+SELECT {_USER_COLS}, 'valid' AS outcome FROM uf WHERE {flag}
+UNION ALL
+SELECT DISTINCT {_USER_COLS}, 'rejected' FROM uf WHERE NOT {flag}"""
+
+
+validate_users_standard = _split("standard_ok")
+validate_users_strict = _split("strict_ok")
+
+validate_users_warehouse = f"""
+SELECT {_USER_COLS} FROM users
+WHERE NOT coalesce(id IS NULL OR fname IS NULL OR lname IS NULL
+                   OR NOT regexp_matches(email, '{EMAIL_LOOSE_RE2}') OR country IS NULL
+                   OR subscription NOT IN ('1', '0'), false)"""
+
+rejects_keep_duplicates = "WITH " + _UF + f" SELECT {_USER_COLS} FROM uf WHERE NOT strict_ok"
+
+users_union_distinct = f"""
+SELECT DISTINCT * FROM (SELECT {_USER_COLS} FROM users
+                        UNION ALL SELECT {_USER_COLS} FROM user_deltas)"""
+
+upsert_users = f"""
+SELECT DISTINCT {_USER_COLS} FROM users
+WHERE id IS NULL OR id NOT IN (SELECT id FROM user_deltas WHERE id IS NOT NULL)
+UNION ALL
+SELECT {_USER_COLS} FROM user_deltas"""
+
+full_outer_prefer_delta = f"""
+SELECT d.* FROM (SELECT {_USER_COLS} FROM user_deltas) d
+JOIN (SELECT id FROM users) u ON u.id IS NOT DISTINCT FROM d.id
+UNION ALL
+SELECT d.* FROM (SELECT {_USER_COLS} FROM user_deltas) d
+WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.id IS NOT DISTINCT FROM d.id)
+UNION ALL
+SELECT {_USER_COLS} FROM users u
+WHERE NOT EXISTS (SELECT 1 FROM user_deltas d WHERE d.id IS NOT DISTINCT FROM u.id)"""
+
+refresh_users = "WITH " + _UF + ", " + _DF + f""",
+new_valid AS (SELECT {_USER_COLS} FROM df WHERE standard_ok)
+SELECT DISTINCT {_USER_COLS}, 'valid' AS outcome FROM uf
+WHERE standard_ok AND (id IS NULL OR id NOT IN (SELECT id FROM new_valid WHERE id IS NOT NULL))
+UNION ALL
+SELECT *, 'valid' FROM new_valid
+UNION ALL
+SELECT DISTINCT {_USER_COLS}, 'rejected' FROM uf WHERE NOT standard_ok
+UNION ALL
+SELECT DISTINCT {_USER_COLS}, 'rejected' FROM df WHERE NOT standard_ok"""
+
+# Closed form of applying the deliveries one after another: an id takes the rows of the last
+# delivery that names it (deduplicated unless that is the final delivery), untouched ids keep
+# their deduplicated snapshot rows, and NULL ids accumulate.
+apply_user_deliveries = "WITH " + _UF + ", " + _DF + f""",
+base AS (SELECT {_USER_COLS} FROM uf WHERE standard_ok),
+d AS (SELECT {_USER_COLS}, delivery FROM df WHERE standard_ok),
+last AS (SELECT max(delivery) AS last FROM user_deltas),
+lastk AS (SELECT id, max(delivery) AS k FROM d WHERE id IS NOT NULL GROUP BY id)
+SELECT {_USER_COLS} FROM d, last WHERE d.id IS NOT NULL AND d.delivery = last.last
+UNION ALL
+SELECT DISTINCT d.id, fname, lname, email, country, subscription, categories
+FROM d JOIN lastk ON d.id = lastk.id AND d.delivery = lastk.k, last WHERE lastk.k < last.last
+UNION ALL
+SELECT DISTINCT * FROM base WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM lastk)
+UNION ALL
+SELECT DISTINCT * FROM (
+    SELECT * FROM base WHERE id IS NULL
+    UNION ALL
+    SELECT {_USER_COLS} FROM d, last WHERE d.id IS NULL AND d.delivery < last.last)
+UNION ALL
+SELECT {_USER_COLS} FROM d, last WHERE d.id IS NULL AND d.delivery = last.last"""
+
+user_categories = """
+SELECT id, (generate_subscripts(parts, 1))::INTEGER AS position, unnest(parts) AS category
+FROM (SELECT id, string_split(categories, ';') AS parts FROM users
+      WHERE categories IS NOT NULL)"""
+
+format_user_lines = f"""
+SELECT concat_ws(',', coalesce(CAST(id AS VARCHAR), ''), coalesce(fname, ''),
+       coalesce(lname, ''), coalesce(email, ''), coalesce(country, ''),
+       coalesce(subscription, ''), coalesce(categories, '')) AS line
+FROM users"""
+
+_USER_LINES = r"""
+ul AS (
+    SELECT file, line_no, regexp_replace(line, '\r$', '') AS line FROM landing_lines
+    WHERE regexp_matches(file, '(^|/)users/[^/]*$')
+)"""
+
+parse_user_lines = "WITH " + _USER_LINES + """
+SELECT file, line_no, f[1] AS id, f[2] AS fname, f[3] AS lname, f[4] AS email,
+       f[5] AS country, f[6] AS subscription, f[7] AS categories,
+       len(f)::INTEGER AS n_fields
+FROM (SELECT file, line_no, string_split(line, ',') AS f FROM ul) WHERE f[1] <> 'id'"""
+
+refresh_users_from_lines = "WITH " + _USER_LINES + f""",
+parts AS (
+    SELECT file, line, string_split(line, ',') AS f FROM ul
+),
+marked AS (
+    SELECT line, f[1] AS key, file = (SELECT max(file) FROM parts WHERE f[1] <> 'id') AS is_new,
+           CASE WHEN coalesce(len(f) >= 6 AND f[2] <> '' AND f[3] <> ''
+                     AND regexp_full_match(f[4], '{EMAIL_FULL_RE2}')
+                     AND f[5] IN (SELECT code FROM country_codes) AND f[6] IN ('0', '1'), false)
+                THEN 'valid' ELSE 'rejected' END AS outcome
+    FROM parts WHERE f[1] <> 'id'
+),
+o AS (SELECT * FROM marked WHERE NOT is_new),
+n AS (SELECT * FROM marked WHERE is_new)
+SELECT n.outcome, n.line FROM n JOIN o ON n.outcome = o.outcome AND n.key = o.key
+UNION ALL
+SELECT n.outcome, n.line FROM n
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.outcome = n.outcome AND o.key = n.key)
+UNION ALL
+SELECT o.outcome, o.line FROM o
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE o.outcome = n.outcome AND o.key = n.key)"""
