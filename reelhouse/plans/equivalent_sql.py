@@ -318,3 +318,161 @@ WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.outcome = n.outcome AND o.key = n.key)
 UNION ALL
 SELECT o.outcome, o.line FROM o
 WHERE NOT EXISTS (SELECT 1 FROM n WHERE o.outcome = n.outcome AND o.key = n.key)"""
+
+# ---------------------------------------------------------------------------------------------
+# History (SCD2) and the warehouse loads.
+
+_OPEN_END = "TIMESTAMP '2100-12-25 05:30:00'"
+_DELETE_COND = f"""coalesce(id IS NULL OR fname IS NULL OR lname IS NULL
+          OR NOT regexp_matches(email, '{EMAIL_LOOSE_RE2}') OR country IS NULL
+          OR subscription NOT IN ('1', '0'), false)"""
+
+
+def _secs(ts: str) -> str:
+    return f"date_diff('second', TIMESTAMP '1970-01-01 00:00:00', {ts})"
+
+
+def _ntz(secs: str) -> str:
+    return f"(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({secs}))"
+
+
+delete_invalid_staged_users = f"SELECT * FROM user_changes WHERE NOT {_DELETE_COND}"
+
+_STAGED1 = f"st AS (SELECT * FROM user_changes WHERE batch = 1 AND NOT {_DELETE_COND})"
+
+_RESTAGE = f"""
+SELECT {_USER_COLS}, "timestamp", NULL::VARCHAR AS key, NULL::TIMESTAMP AS effective_end
+FROM st
+UNION ALL
+SELECT id, fname, lname, email, country, '1', '', {_secs('effective_start')}, key, effective_end
+FROM dim_users WHERE id IN (SELECT id FROM st WHERE id IS NOT NULL)"""
+
+scd2_restage = "WITH " + _STAGED1 + _RESTAGE
+
+user_version_ends = "WITH " + _STAGED1 + ", r AS (" + _RESTAGE + f"""),
+v AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY id, "timestamp"
+        ORDER BY key IS NULL, fname NULLS FIRST, lname NULLS FIRST, email NULLS FIRST,
+                 country NULLS FIRST, key NULLS FIRST) AS rn
+    FROM r WHERE "timestamp" IS NOT NULL
+)
+SELECT id, fname, lname, email, country, "timestamp", key,
+       coalesce({_ntz('lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp")')},
+                {_OPEN_END}) AS effective_end
+FROM v WHERE rn = 1"""
+
+
+def _apply_batch(dim: str, batch: int) -> str:
+    """One batch applied to the dimension ``dim``, as a query."""
+    return f"""
+WITH st AS (SELECT * FROM user_changes
+            WHERE batch = {batch} AND NOT {_DELETE_COND} AND "timestamp" IS NOT NULL),
+touched AS (SELECT DISTINCT id FROM st),
+vers AS (
+    SELECT id, {_secs('effective_start')} AS start, fname, lname, email, country, key,
+           is_active, 0 AS prio
+    FROM {dim} WHERE id IN (SELECT id FROM touched)
+    UNION ALL
+    SELECT id, "timestamp", fname, lname, email, country, NULL, true, 1 FROM st
+),
+pick AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY id, start
+        ORDER BY prio, fname NULLS FIRST, lname NULLS FIRST, email NULLS FIRST,
+                 country NULLS FIRST) AS rn
+    FROM vers
+)
+SELECT key, id, fname, lname, email, country, is_active, effective_start, effective_end
+FROM {dim} WHERE id NOT IN (SELECT id FROM touched)
+UNION ALL
+SELECT coalesce(key, md5(CAST(id AS VARCHAR) || '|' || CAST(start AS VARCHAR))), id, fname,
+       lname, email, country, is_active, {_ntz('start')},
+       coalesce({_ntz('lead(start) OVER (PARTITION BY id ORDER BY start)')}, {_OPEN_END})
+FROM pick WHERE rn = 1"""
+
+
+scd2_apply = _apply_batch("dim_users", 1)
+
+scd2_apply_batches = (
+    "WITH d1 AS (" + _apply_batch("dim_users", 1) + "), d2 AS (" + _apply_batch("d1", 2)
+    + "), d3 AS (" + _apply_batch("d2", 3) + "), d4 AS (" + _apply_batch("d3", 4)
+    + ") SELECT * FROM d4")
+
+users_as_of = """
+SELECT * FROM dim_users
+WHERE effective_start <= TIMESTAMP '2024-04-01 00:00:00'
+  AND TIMESTAMP '2024-04-01 00:00:00' < effective_end"""
+
+history_integrity = f"""
+WITH v AS (
+    SELECT id, effective_start AS s, effective_end AS e,
+           lead(effective_start) OVER (PARTITION BY id ORDER BY effective_start) AS nxt
+    FROM dim_users
+)
+SELECT id, count(*)::BIGINT AS versions,
+       count(*) FILTER (WHERE e = {_OPEN_END})::BIGINT AS open_versions
+FROM v GROUP BY id
+HAVING count(DISTINCT s) < count(*)
+    OR count(*) FILTER (WHERE nxt IS NOT NULL AND e <> nxt) > 0
+    OR count(*) FILTER (WHERE e <= s) > 0
+    OR count(*) FILTER (WHERE e = {_OPEN_END}) <> 1"""
+
+_INT_TEXT = "regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') " \
+            "AND TRY_CAST(trim({c}, ' ') AS BIGINT) IS NOT NULL"
+
+_VIDEO_FLAGS = f"""
+SELECT id, name, url, creation_timestamp, creator_id, private,
+       (id IS NOT NULL AND name IS NOT NULL AND url IS NOT NULL
+        AND creation_timestamp IS NOT NULL AND creator_id IS NOT NULL
+        AND private IS NOT NULL) AS no_nulls,
+       coalesce(starts_with(url, 'http'), false) AS url_prefix,
+       coalesce(regexp_matches(url, '{URL_PATTERN_RE2}'), false) AS url_pattern,
+       coalesce(private IN (0, 1), false) AS private_ok,
+       coalesce({_INT_TEXT.format(c='creation_timestamp')}, false) AS time_castable,
+       coalesce({_INT_TEXT.format(c='creator_id')}, false) AS creator_castable
+FROM videos"""
+
+_VF = f"""vf AS (
+    SELECT *, no_nulls AND url_prefix AND private_ok AS basic_ok,
+           id IS NOT NULL AND name IS NOT NULL AND url IS NOT NULL AND time_castable
+           AND creator_castable AND url_pattern AND private_ok AS warehouse_ok
+    FROM ({_VIDEO_FLAGS}))"""
+
+video_rule_flags = "WITH " + _VF + " SELECT * FROM vf"
+
+validate_videos_basic = "WITH " + _VF + """
+SELECT id, name, url, creation_timestamp, creator_id, private FROM vf WHERE basic_ok"""
+
+validate_videos_warehouse = "WITH " + _VF + """
+SELECT id, name, url, creation_timestamp, creator_id, private FROM vf WHERE warehouse_ok"""
+
+_TYPED = "WITH " + _VF + """,
+tv AS (
+    SELECT id, name, url, to_timestamp(CAST(trim(creation_timestamp, ' ') AS BIGINT))
+               AS creation_timestamp,
+           CAST(trim(creation_timestamp, ' ') AS BIGINT) AS created,
+           CAST(trim(creator_id, ' ') AS BIGINT) AS creator_id, private
+    FROM vf WHERE warehouse_ok
+)"""
+
+
+def _video_dim(dim: str) -> str:
+    return f"""
+SELECT DISTINCT tv.id, tv.name, tv.url, tv.creation_timestamp, tv.creator_id,
+       d.key AS creator_key, tv.private
+FROM tv LEFT JOIN {dim} d ON d.id = tv.creator_id"""
+
+
+load_video_dimension = _TYPED + _video_dim("dim_users")
+
+load_video_dimension_as_of = _TYPED + f"""
+SELECT DISTINCT tv.id, tv.name, tv.url, tv.creation_timestamp, tv.creator_id,
+       d.key AS creator_key, tv.private
+FROM tv LEFT JOIN dim_users d ON d.id = tv.creator_id
+  AND {_secs('d.effective_start')} <= tv.created AND tv.created < {_secs('d.effective_end')}"""
+
+load_warehouse = (
+    "WITH d1 AS (" + _apply_batch("dim_users", 1) + "), d2 AS (" + _apply_batch("d1", 2)
+    + "), d3 AS (" + _apply_batch("d2", 3) + "), d4 AS (" + _apply_batch("d3", 4) + "), "
+    + _TYPED[len("WITH "):] + _video_dim("d4"))
