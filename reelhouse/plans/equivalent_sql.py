@@ -476,3 +476,6 @@ load_warehouse = (
     "WITH d1 AS (" + _apply_batch("dim_users", 1) + "), d2 AS (" + _apply_batch("d1", 2)
     + "), d3 AS (" + _apply_batch("d2", 3) + "), d4 AS (" + _apply_batch("d3", 4) + "), "
     + _TYPED[len("WITH "):] + _video_dim("d4"))
+
+validate_events_standard = "WITH " + _FLAT + """
+SELECT * FROM flat WHERE event IN ('created', 'like', 'commented', 'add_tags', 'remove_tags')"""

@@ -58,7 +58,7 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     arrival); a final newline does not start an extra line, and a trailing carriage return
     stays part of the line, as it is in the file.
     """
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     whole = whole.select(F.col("_metadata.file_path").alias("file"), "value")
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
