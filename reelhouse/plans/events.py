@@ -16,7 +16,7 @@ from reelhouse.functions.json_lines import (
 )
 from reelhouse.functions.rules import rule_event_type
 from reelhouse.operators.events import flatten_envelopes
-from reelhouse.plans.users import file_kind, strip_cr
+from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.schemas import EVENT_COLUMNS
 from reelhouse.session import new_path
 from reelhouse.sources.files import write_parquet

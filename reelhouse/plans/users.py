@@ -14,6 +14,7 @@ from reelhouse.functions.rules import (
     email_full, flag, rule_binary_flag, rule_non_empty, user_flags,
     warehouse_delete_condition, with_country_flag,
 )
+from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.functions.scalars import format_delimited
 from reelhouse.operators.tables import (
     delete_where, full_outer_prefer_right, union_distinct, upsert_by_key,
@@ -140,16 +141,6 @@ def format_user_lines(users: DataFrame) -> DataFrame:
 # Line-based user files
 
 
-def strip_cr(c: str = "line"):
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(c), "\r\\z", "")
-
-
-def file_kind(c: str = "file"):
-    """'users', 'videos' or 'events' from the folder a landing file sits in."""
-    return F.regexp_extract(F.col(c), r"(?:^|/)(users|videos|events)/[^/]*$", 1)
-
-
 def parse_user_lines(lines: DataFrame) -> DataFrame:
     """Split user CSV lines on every comma (quotes are ordinary characters).
 

@@ -51,15 +51,12 @@ def read_jsonl_declared(spark: SparkSession, path: str | list[str], schema: T.St
     return spark.read.schema(schema).json(path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files as ``(file, line_no, line)`` with 1-based line numbers.
+def number_lines(whole: DataFrame) -> DataFrame:
+    """``(file, value)`` rows holding whole files as ``(file, line_no, line)``, 1-based.
 
-    Each file is read whole by one task to number its lines (delivery files are the unit of
-    arrival); a final newline does not start an extra line, and a trailing carriage return
-    stays part of the line, as it is in the file.
+    A final newline does not start an extra line; a trailing carriage return stays part of
+    the line, as it is in the file.  An empty file gives no lines.
     """
-    whole = spark.read.text(path, wholetext=True)
-    whole = whole.select(F.col("_metadata.file_path").alias("file"), "value")
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     lines = whole.where(F.length("value") > 0).select(
@@ -67,6 +64,16 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text files as ``(file, line_no, line)``.
+
+    Each file is read whole by one task to number its lines (a delivered file is the unit of
+    arrival and stays small next to the folder it lands in).
+    """
+    whole = spark.read.text(path, wholetext=True)
+    return number_lines(whole.select(F.col("_metadata.file_path").alias("file"), "value"))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, read back."""
