@@ -223,7 +223,8 @@ def approx_like_delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFr
     events = distinct_events(raw)
     like_events = remove_author_likes(likes(events, with_timestamp=True)
                                       .where(F.col("video_id").isNotNull()), events)
-    first_created = created(events).where(F.col("video_id").isNotNull()) \
+    first_created = created(events) \
+        .where(F.col("video_id").isNotNull() & F.col("timestamp").isNotNull()) \
         .groupBy("video_id").agg(F.min("timestamp").alias("c"))
     delays = like_events.join(first_created, "video_id", "inner") \
         .select("video_id", (F.col("timestamp") - F.col("c")).alias("delay"))
