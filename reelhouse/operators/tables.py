@@ -116,3 +116,36 @@ def merge_into(target: DataFrame, source: DataFrame, on: list[str], update: dict
     if insert_defaults:
         inserts = inserts.withColumns(insert_defaults)
     return updated.unionByName(inserts.select(*target.columns))
+
+
+def upsert_in_order(base: DataFrame, deltas: DataFrame, key: str, order: str,
+                    last: str | int) -> DataFrame:
+    """Apply several deltas, in ascending ``order``, as one plan.
+
+    The result equals applying ``upsert_by_key`` once per ``order`` value in turn, where
+    ``last`` is the final value of the sequence (a step whose rows were all filtered out still
+    counts, because every step deduplicates the table):
+
+    * an id of the last step takes that step's rows, repeats kept;
+    * an id whose latest step came earlier takes that step's distinct rows;
+    * untouched ids keep their distinct base rows;
+    * NULL ids never match, so they accumulate: the distinct NULL-id rows of the base and of
+      the earlier steps, plus the last step's NULL-id rows with repeats.
+
+    One aggregate per id replaces one full-table rewrite per step.
+    """
+    cols = base.columns
+    keyed = deltas.where(F.col(key).isNotNull())
+    latest = keyed.groupBy(key).agg(F.max(order).alias("__latest"))
+    at_last = keyed.where(F.col(order) == F.lit(last)).select(*cols)
+    earlier = keyed.join(latest, key) \
+        .where((F.col(order) == F.col("__latest")) & (F.col("__latest") != F.lit(last))) \
+        .select(*cols).distinct()
+    untouched = base.where(F.col(key).isNotNull()) \
+        .join(latest.select(key), key, "left_anti").select(*cols).distinct()
+    unkeyed = deltas.where(F.col(key).isNull())
+    null_rows = base.where(F.col(key).isNull()).select(*cols) \
+        .unionByName(unkeyed.where(F.col(order) != F.lit(last)).select(*cols)).distinct()
+    null_last = unkeyed.where(F.col(order) == F.lit(last)).select(*cols)
+    return at_last.unionByName(earlier).unionByName(untouched).unionByName(null_rows) \
+        .unionByName(null_last)

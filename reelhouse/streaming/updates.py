@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.scalars import floor_bucket
 from reelhouse.operators.events import flatten_envelopes, likes
-from reelhouse.operators.tables import upsert_by_key
+from reelhouse.functions.rules import user_flags
+from reelhouse.operators.tables import upsert_in_order
 from reelhouse.plans.history import scd2_apply
 from reelhouse.plans.users import split_users
 from reelhouse.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA, USER_COLUMNS
@@ -84,34 +85,40 @@ def stream_likes_per_bucket(spark: SparkSession, events_dir: str, out: str, chec
 
 def stream_refresh_users(spark: SparkSession, users: DataFrame, codes: DataFrame,
                          deltas_dir: str, out: str, rejected_out: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         max_files: int | None = None, available_now: bool = True
+                         ) -> StreamingQuery:
     """Apply user delta deliveries as they arrive, keeping the valid user table at ``out``.
 
     Each delivery is one file in ``deltas_dir`` (Parquet, user columns plus ``delivery``),
-    written whole before it becomes visible.  One file is taken per micro-batch; deliveries
-    inside a batch are applied in ascending name order.  Valid rows replace the rows of their
-    ids (whole-row upsert); rejected delta rows are written as Parquet to ``rejected_out``.
-    Version -1 of the table is the valid snapshot.
+    written whole before it becomes visible, so a delivery is applied only when complete.
+    The deliveries of a micro-batch are applied in ascending name order as one plan
+    (``upsert_in_order``): valid rows replace the rows of their ids, and the table is
+    rewritten once per micro-batch rather than once per delivery.  Rejected delta rows are
+    written as Parquet to ``rejected_out``.  Version -1 of the table is the valid snapshot.
     """
     schema = ", ".join(f"{c} {'BIGINT' if c == 'id' else 'STRING'}" for c in USER_COLUMNS) \
         + ", delivery STRING"
-    deltas = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(deltas_dir)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    deltas = reader.parquet(deltas_dir)
     if latest_version(spark, out) is None:
         valid, _ = split_users(users, codes, "standard")
         write_parquet(valid, version_path(out, -1), mode="overwrite")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        names = sorted(r[0] for r in batch.select("delivery").distinct().collect()
+                       if r[0] is not None)
+        if not names:
+            return
         current = spark.read.parquet(version_path(out, latest_version(spark, out, batch_id)))
-        names = sorted(r[0] for r in batch.select("delivery").distinct().collect())
-        rejected_all = None
-        for name in names:
-            delivery = batch.where(F.col("delivery") == name).select(*USER_COLUMNS)
-            valid, rejected = split_users(delivery, codes, "standard")
-            current = upsert_by_key(current, valid, "id")
-            rejected_all = rejected if rejected_all is None else rejected_all.unionByName(rejected)
-        write_parquet(current, version_path(out, batch_id), mode="overwrite")
-        if rejected_all is not None:
-            rejected_all.write.mode("overwrite").parquet(f"{rejected_out}/batch_id={batch_id}")
+        flagged = user_flags(batch.where(F.col("delivery").isNotNull()), codes)
+        valid = flagged.where("standard_ok").select(*USER_COLUMNS, "delivery")
+        rejected = flagged.where(~F.col("standard_ok")).select(*USER_COLUMNS, "delivery") \
+            .distinct()
+        write_parquet(upsert_in_order(current, valid, "id", "delivery", names[-1]),
+                      version_path(out, batch_id), mode="overwrite")
+        rejected.write.mode("overwrite").parquet(f"{rejected_out}/batch_id={batch_id}")
 
     writer = deltas.writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
