@@ -20,7 +20,7 @@ from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.schemas import EVENT_COLUMNS
 from reelhouse.session import new_path
 from reelhouse.sources.files import write_parquet
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.tables import read_table, spread
 
 LINE_EVENT_COLUMNS = ["file", "line_no", "child_no"] + EVENT_COLUMNS
 
@@ -87,11 +87,22 @@ def run_validate_events_standard(spark: SparkSession, tables_dir: str) -> DataFr
                          out, mode="overwrite")
 
 
+def write_checked_lines(checked: DataFrame, path: str) -> DataFrame:
+    """Write checked events once, partitioned by ``outcome`` ('valid' / 'rejected'), and
+    return the valid events read back (partition pruning reads only their files).
+
+    Rejected rows keep file, line_no and child_no for the quarantine."""
+    outcome = F.when(F.col("valid"), "valid").otherwise("rejected").alias("outcome")
+    checked.select(*LINE_EVENT_COLUMNS, outcome).write.mode("errorifexists") \
+        .partitionBy("outcome").parquet(path)
+    return checked.sparkSession.read.parquet(path).where(F.col("outcome") == "valid") \
+        .select(*LINE_EVENT_COLUMNS)
+
+
 def run_event_line_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_line_shapes(read_table(spark, tables_dir, "landing_lines"))
+    return event_line_shapes(spread(read_table(spark, tables_dir, "landing_lines")))
 
 
 def run_validate_event_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, rejected = validate_event_lines_strict(read_table(spark, tables_dir, "landing_lines"))
-    write_parquet(rejected, new_path(spark, "event-lines-rejected"))
-    return write_parquet(valid, new_path(spark, "event-lines-valid"))
+    lines = spread(read_table(spark, tables_dir, "landing_lines"))
+    return write_checked_lines(line_events(lines), new_path(spark, "event-lines"))

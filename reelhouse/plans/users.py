@@ -54,19 +54,17 @@ def with_outcome(valid: DataFrame, rejected: DataFrame) -> DataFrame:
         .unionByName(rejected.withColumn("outcome", F.lit("rejected")))
 
 
-def write_outcomes(valid: DataFrame, rejected: DataFrame, valid_path: str, rejected_path: str
-                   ) -> DataFrame:
-    """Write valid and rejected rows as Parquet (failing if a path exists); return both,
-    read back, with an ``outcome`` column."""
-    v = write_parquet(valid, valid_path, mode="errorifexists")
-    r = write_parquet(rejected, rejected_path, mode="errorifexists")
-    return with_outcome(v, r)
+def write_outcomes(valid: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    """Write valid and rejected rows in one pass as Parquet partitioned by ``outcome``
+    (``path/outcome=valid`` and ``path/outcome=rejected``), failing if ``path`` exists, and
+    return them read back with the ``outcome`` column.  One pass evaluates the rules once."""
+    return write_parquet(with_outcome(valid, rejected), path, mode="errorifexists",
+                         partition_by=["outcome"])
 
 
-def validate_users(users: DataFrame, codes: DataFrame, profile: str, valid_path: str,
-                   rejected_path: str) -> DataFrame:
+def validate_users(users: DataFrame, codes: DataFrame, profile: str, path: str) -> DataFrame:
     valid, rejected = split_users(users, codes, profile)
-    return write_outcomes(valid, rejected, valid_path, rejected_path)
+    return write_outcomes(valid, rejected, path)
 
 
 def validate_users_warehouse(users: DataFrame) -> DataFrame:
@@ -199,8 +197,7 @@ def run_user_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _validate(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
     users, codes = _tables(spark, tables_dir, "users", "country_codes")
-    return validate_users(users, codes, profile, new_path(spark, f"users-{profile}-valid"),
-                          new_path(spark, f"users-{profile}-rejected"))
+    return validate_users(users, codes, profile, new_path(spark, f"users-{profile}"))
 
 
 def run_validate_users_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,8 +232,7 @@ def run_full_outer_prefer_delta(spark: SparkSession, tables_dir: str) -> DataFra
 def run_refresh_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, deltas, codes = _tables(spark, tables_dir, "users", "user_deltas", "country_codes")
     valid, rejected = refresh_users(users, deltas, codes)
-    return write_outcomes(valid, rejected, new_path(spark, "users-refreshed"),
-                          new_path(spark, "users-refresh-rejected"))
+    return write_outcomes(valid, rejected, new_path(spark, "users-refreshed"))
 
 
 def run_apply_user_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
