@@ -479,3 +479,8 @@ load_warehouse = (
 
 validate_events_standard = "WITH " + _FLAT + """
 SELECT * FROM flat WHERE event IN ('created', 'like', 'commented', 'add_tags', 'remove_tags')"""
+
+# The streams end in the same state as their batch counterparts.
+stream_likes_per_bucket = likes_per_bucket
+stream_refresh_users = apply_user_deliveries
+stream_scd2_changes = scd2_apply_batches

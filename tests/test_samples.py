@@ -283,3 +283,23 @@ def test_upsert_is_idempotent(spark, repeat):
     twice = U.upsert_users(once, S.deltas(spark))
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()),
                                                                    key=str)
+
+
+def test_stepwise_table_changes_equal_one_plan(spark, sf001):
+    from reelhouse.sources.tables import read_table
+    dim = read_table(spark, sf001, "dim_users")
+    changes = read_table(spark, sf001, "user_changes").where("batch = 1")
+    one = H.scd2_apply(dim, changes)
+    steps = H.scd2_apply_stepwise(dim, changes)
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, steps.collect()),
+                                                                  key=str)
+
+
+def test_except_variants(spark):
+    from reelhouse.operators.tables import except_distinct, except_keep_duplicates
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y"), (3, "y")],
+                              "k INT, v STRING")
+    b = spark.createDataFrame([(1, None), (2, "z")], "k INT, v STRING")
+    assert sorted(map(tuple, except_keep_duplicates(a, b).collect())) == \
+        [(2, "x"), (3, "y"), (3, "y")]
+    assert sorted(map(tuple, except_distinct(a, b).collect())) == [(2, "x"), (3, "y")]
