@@ -39,8 +39,8 @@ def format_delimited(cols: list[str | Column]) -> Column:
 
 def floor_bucket(value: str | Column, width: int) -> Column:
     """Floor division that rounds toward minus infinity (-1 // 1000 == -1)."""
-    v = _col(value)
-    return ((v - F.pmod(v, F.lit(width))) / F.lit(width)).cast("long")
+    exact = _col(value).cast("decimal(20,0)") / F.lit(width)
+    return F.floor(exact).cast("long")
 
 
 def safe_cast(value: str | Column, type_name: str) -> Column:

@@ -303,3 +303,19 @@ def test_except_variants(spark):
     assert sorted(map(tuple, except_keep_duplicates(a, b).collect())) == \
         [(2, "x"), (3, "y"), (3, "y")]
     assert sorted(map(tuple, except_distinct(a, b).collect())) == [(2, "x"), (3, "y")]
+
+
+def test_floor_bucket_is_exact_for_any_long(spark):
+    from reelhouse.functions.scalars import floor_bucket
+    values = [-1, 0, 999, 1000, 99999999999, 9223372036854775807, -9223372036854775808]
+    df = spark.createDataFrame([(v,) for v in values], "t BIGINT")
+    got = [r[0] for r in df.select(floor_bucket("t", 1000)).collect()]
+    assert got == [v // 1000 for v in values]
+
+
+def test_outputs_refuse_an_existing_path(spark, tmp_path):
+    from reelhouse.plans.users import validate_users
+    path = str(tmp_path / "users")
+    validate_users(S.users(spark), S.codes(spark), "standard", path)
+    with pytest.raises(Exception):
+        validate_users(S.users(spark), S.codes(spark), "standard", path)
