@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.scalars import floor_bucket, integer_text
+from reelhouse.functions.scalars import epoch_to_timestamp, floor_bucket, integer_text
 from reelhouse.operators.events import (
     created, distinct_events, flatten_envelopes, likes, remove_author_likes,
     weighted_likes_without_author,
@@ -234,6 +234,44 @@ def approx_like_delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFr
                 F.col("q")[1].cast("long").alias("p90"))
 
 
+def daily_engagement(raw: DataFrame) -> DataFrame:
+    """Per UTC day of the event time: distinct likes, comments and creations, and the number
+    of different users with any event that day.  Events without a usable time are left out.
+
+    Distinct users are counted exactly with a (day, user) grouping first, so a busy day is
+    spread over many tasks before the per-day count.
+    """
+    events = distinct_events(raw) \
+        .withColumn("day", F.to_date(epoch_to_timestamp("timestamp"))) \
+        .where(F.col("day").isNotNull())
+    counts = events.groupBy("day").agg(
+        F.count_if(F.col("event") == "like").alias("likes"),
+        F.count_if(F.col("event") == "commented").alias("comments"),
+        F.count_if(F.col("event") == "created").alias("creations"))
+    users_per_day = events.where(F.col("user_id").isNotNull()).select("day", "user_id") \
+        .distinct().groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
+    return counts.join(users_per_day, "day", "left").select(
+        "day", "likes", "comments", "creations",
+        F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"))
+
+
+def creator_reach(raw: DataFrame) -> DataFrame:
+    """Per creator (the user named by creation events): how many videos they created and how
+    many different other users liked at least one of them."""
+    events = distinct_events(raw)
+    made = created(events).where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull()) \
+        .select(F.col("user_id").alias("creator_id"), "video_id").distinct()
+    videos = made.groupBy("creator_id").agg(F.count(F.lit(1)).alias("videos"))
+    likers = likes(events).where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull()) \
+        .select(F.col("user_id").alias("liker"), "video_id").distinct()
+    reach = made.join(likers, "video_id").where(F.col("liker") != F.col("creator_id")) \
+        .select("creator_id", "liker").distinct() \
+        .groupBy("creator_id").agg(F.count(F.lit(1)).alias("likers"))
+    return videos.join(reach, "creator_id", "left").select(
+        "creator_id", F.col("videos").cast("long"),
+        F.coalesce("likers", F.lit(0)).cast("long").alias("likers"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the stored tables
 
@@ -317,5 +355,13 @@ def run_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_counts(_events(spark, tables_dir))
 
 
+def run_daily_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_engagement(_events(spark, tables_dir))
+
+
+def run_creator_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return creator_reach(_events(spark, tables_dir))
+
+
 def run_creator_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return creator_conflicts(read_table(spark, tables_dir, "videos"), _events(spark, tables_dir))

@@ -484,3 +484,24 @@ SELECT * FROM flat WHERE event IN ('created', 'like', 'commented', 'add_tags', '
 stream_likes_per_bucket = likes_per_bucket
 stream_refresh_users = apply_user_deliveries
 stream_scd2_changes = scd2_apply_batches
+
+daily_engagement = "WITH " + _EV + """,
+dated AS (
+    SELECT *, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day FROM ev
+    WHERE "timestamp" IS NOT NULL AND abs("timestamp") <= 9223372036854
+)
+SELECT day, count(*) FILTER (WHERE event = 'like')::BIGINT AS likes,
+       count(*) FILTER (WHERE event = 'commented')::BIGINT AS comments,
+       count(*) FILTER (WHERE event = 'created')::BIGINT AS creations,
+       count(DISTINCT user_id)::BIGINT AS active_users
+FROM dated GROUP BY day"""
+
+creator_reach = "WITH " + _EV + """,
+made AS (SELECT DISTINCT user_id AS creator_id, video_id FROM ev
+         WHERE event = 'created' AND user_id IS NOT NULL AND video_id IS NOT NULL)
+SELECT m.creator_id, count(DISTINCT m.video_id)::BIGINT AS videos,
+       count(DISTINCT l.user_id) FILTER (WHERE l.user_id <> m.creator_id)::BIGINT AS likers
+FROM made m LEFT JOIN (SELECT DISTINCT user_id, video_id FROM ev
+                       WHERE event = 'like' AND user_id IS NOT NULL AND video_id IS NOT NULL) l
+  ON l.video_id = m.video_id
+GROUP BY m.creator_id"""

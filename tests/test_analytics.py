@@ -26,6 +26,8 @@ REPORTS = [
     ("event_duplicates", A.run_event_duplicates),
     ("tag_counts", A.run_tag_counts),
     ("creator_conflicts", A.run_creator_conflicts),
+    ("daily_engagement", A.run_daily_engagement),
+    ("creator_reach", A.run_creator_reach),
 ]
 
 
