@@ -116,10 +116,11 @@ def apply_user_deliveries(spark: SparkSession, users: DataFrame, deltas: DataFra
     names = sorted(r[0] for r in deltas.select(delivery).distinct().collect()
                    if r[0] is not None)
     current, _ = split_users(users, codes, "standard")
-    current = write_parquet(current, f"{out_dir}/step=0")
+    current = write_parquet(current, f"{out_dir}/step=0", mode="overwrite")
     for step, name in enumerate(names, start=1):
         batch = flagged.where(F.col(delivery) == name).select(*USER_COLUMNS)
-        current = write_parquet(upsert_by_key(current, batch, "id"), f"{out_dir}/step={step}")
+        current = write_parquet(upsert_by_key(current, batch, "id"), f"{out_dir}/step={step}",
+                                mode="overwrite")
     return current
 
 

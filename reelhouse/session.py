@@ -17,19 +17,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "reelhouse", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "reelhouse",
+                  shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a session with the settings every job here relies on.
 
-    UTC session time keeps instants and zone-free times aligned; AQE coalesces small shuffle
-    partitions and splits skewed join partitions at run time.
+    UTC session time keeps instants and zone-free times aligned; adaptive execution coalesces
+    small shuffle partitions and splits skewed join partitions at run time.  Pass
+    ``master=None`` under spark-submit; leave ``shuffle_partitions`` unset on a cluster so its
+    own setting (sized to the data, about one partition per 128 MB shuffled) applies.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -18,8 +18,8 @@ TYPES = {"created", "like", "commented", "add_tags", "remove_tags"}
 
 def _lines(tables):
     con = duckdb.connect()
-    rows = con.execute(f"SELECT file, line_no, line FROM read_parquet('{tables}/landing_lines.parquet')"
-                       ).fetchall()
+    rows = con.execute("SELECT file, line_no, line FROM "
+                       f"read_parquet('{tables}/landing_lines.parquet')").fetchall()
     return [(f, n, l[:-1] if l.endswith("\r") else l) for f, n, l in rows
             if re.search(r"(^|/)events/[^/]*$", f)]
 
