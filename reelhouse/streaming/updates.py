@@ -24,6 +24,10 @@ from reelhouse.sources.files import write_parquet
 
 VERSION = "version"
 
+# Spark's RocksDB-backed state store keeps large deduplication state on local disk instead of
+# the executor heap, with changes checkpointed to the query's checkpoint folder.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def version_path(table: str, version: int) -> str:
     return f"{table}/{VERSION}={version}"
@@ -59,15 +63,19 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def stream_likes_per_bucket(spark: SparkSession, events_dir: str, out: str, checkpoint: str,
                             width: int = 1000, max_files: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, rocksdb: bool = True
+                            ) -> StreamingQuery:
     """Keep the number of distinct likes per ``floor(timestamp / width)`` bucket.
 
     Raw event files (Parquet, the stored event schema) arrive in ``events_dir``.  Repeated
     events are counted once through streaming deduplication over all six fields; there is no
     watermark, so late events are always counted.  The deduplication state holds one entry
-    per distinct like and lives in the checkpoint (use the RocksDB state store for large
-    logs).  Each micro-batch writes the complete bucket table as a new version of ``out``.
+    per distinct like and lives in the checkpoint; with ``rocksdb`` (the default) the session
+    uses the RocksDB state store, which the first run records in the checkpoint.  Each
+    micro-batch writes the complete bucket table as a new version of ``out``.
     """
+    if rocksdb:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
