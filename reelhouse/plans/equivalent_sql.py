@@ -505,3 +505,63 @@ FROM made m LEFT JOIN (SELECT DISTINCT user_id, video_id FROM ev
                        WHERE event = 'like' AND user_id IS NOT NULL AND video_id IS NOT NULL) l
   ON l.video_id = m.video_id
 GROUP BY m.creator_id"""
+
+# Delivered event lines, read with DuckDB's own JSON functions.
+_EVENT_LINES = r"""
+el AS (
+    SELECT file, line_no, regexp_replace(line, '\r$', '') AS line FROM landing_lines
+    WHERE regexp_matches(file, '(^|/)events/[^/]*$')
+),
+shaped AS (
+    SELECT file, line_no, line,
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+               AS is_object
+    FROM el
+)"""
+
+event_line_shapes = "WITH " + _EVENT_LINES + """
+SELECT file, line_no, is_object,
+       CASE WHEN is_object THEN json_type(line, '$.events') IS NOT NULL ELSE false END
+           AS has_events,
+       CASE WHEN is_object AND json_type(line, '$.events') = 'ARRAY'
+            THEN json_array_length(line, '$.events')::INTEGER END AS children
+FROM shaped"""
+
+
+def _json_int(field: str) -> str:
+    return (f"CASE WHEN json_type(e, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(e, '$.{field}') AS BIGINT) END")
+
+
+def _json_str(field: str) -> str:
+    return (f"CASE WHEN json_type(e, '$.{field}') = 'VARCHAR' "
+            f"THEN json_extract_string(e, '$.{field}') END")
+
+
+validate_event_lines_strict = "WITH " + _EVENT_LINES + f""",
+obj AS (SELECT file, line_no, line FROM shaped WHERE is_object),
+items AS (
+    SELECT file, line_no, 0 AS child_no, line AS e FROM obj
+    WHERE coalesce(json_type(line, '$.events'), '') <> 'ARRAY'
+    UNION ALL
+    SELECT file, line_no, i + 1, json_extract(line, '$.events[' || i || ']')::VARCHAR
+    FROM (SELECT file, line_no, line,
+                 unnest(range(json_array_length(line, '$.events')::BIGINT)) AS i
+          FROM obj WHERE json_type(line, '$.events') = 'ARRAY')
+),
+typed AS (
+    SELECT file, line_no, child_no,
+           {_json_int('user_id')} AS user_id, {_json_int('video_id')} AS video_id,
+           {_json_str('event')} AS event, {_json_int('timestamp')} AS "timestamp",
+           CASE WHEN json_type(e, '$.tags') = 'ARRAY'
+                 AND coalesce(list_bool_and(list_transform(json_extract(e, '$.tags[*]'),
+                         lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)
+                THEN json_extract_string(e, '$.tags[*]') END AS tags,
+           {_json_str('comment')} AS comment
+    FROM items WHERE json_type(e) = 'OBJECT'
+)
+SELECT file, line_no, child_no::INTEGER AS child_no, user_id, video_id, event, "timestamp",
+       tags, comment
+FROM typed
+WHERE user_id IS NOT NULL AND video_id IS NOT NULL AND "timestamp" IS NOT NULL
+  AND event IN ('created', 'like', 'commented', 'add_tags', 'remove_tags')"""

@@ -85,3 +85,13 @@ def test_strict_lines_match_python(spark, request, which):
     got = multiset(E.run_validate_event_lines_strict(spark, tables).collect())
     want = brute_strict(tables)
     assert got == want, (list((want - got).items())[:3], list((got - want).items())[:3])
+
+
+@pytest.mark.parametrize("name", ["event_line_shapes", "validate_event_lines_strict"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_line_jobs_match_duckdb_json(spark, request, which, name):
+    from reelhouse.plans import equivalent_sql as Q
+    from conftest import assert_same_rows, duck
+    tables = request.getfixturevalue(which)
+    job = getattr(E, f"run_{name}")
+    assert_same_rows(job(spark, tables), duck(tables), getattr(Q, name))
