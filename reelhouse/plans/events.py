@@ -19,8 +19,8 @@ from reelhouse.operators.events import flatten_envelopes
 from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.schemas import EVENT_COLUMNS
 from reelhouse.session import new_path
-from reelhouse.sources.files import write_parquet
 from reelhouse.sources.tables import read_table, spread
+from reelhouse.sources.versions import write_version
 
 LINE_EVENT_COLUMNS = ["file", "line_no", "child_no"] + EVENT_COLUMNS
 
@@ -81,10 +81,11 @@ def validate_event_lines_strict(lines: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def run_validate_events_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid events written as Parquet, replacing earlier output, and read back."""
+    """Valid events written as Parquet as the new version of the output table (replacing the
+    earlier output for readers), and read back."""
     out = new_path(spark, "events-valid")
-    return write_parquet(validate_events_standard(read_table(spark, tables_dir, "video_events")),
-                         out, mode="overwrite")
+    return write_version(validate_events_standard(read_table(spark, tables_dir, "video_events")),
+                         out)
 
 
 def write_checked_lines(checked: DataFrame, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from reelhouse.schemas import USER_COLUMNS
 from reelhouse.session import new_path
 from reelhouse.sources.files import write_parquet
 from reelhouse.sources.tables import read_table
+from reelhouse.sources.versions import write_version
 
 FLAG_COLUMNS = ["names_ok", "email_search", "email_full", "email_loose", "country_ok",
                 "subscription_ok", "standard_ok", "strict_ok", "warehouse_ok"]
@@ -107,20 +108,19 @@ def apply_user_deliveries(spark: SparkSession, users: DataFrame, deltas: DataFra
                           ) -> DataFrame:
     """Apply each delta delivery, in ascending delivery name order, to the valid user table.
 
-    After each delivery the table is written to ``out_dir/step=<n>`` and read back, so each
-    step starts from stored data and a failed run can resume from the last written step.
-    Only the list of delivery names reaches the driver.
+    The table is written as a new version of ``out_dir`` before the first delivery and after
+    each one, and read back, so each step starts from stored data and lineage stays one step
+    long.  Only the list of delivery names reaches the driver.
     """
     flagged = user_flags(deltas.select(*USER_COLUMNS, delivery), codes) \
         .where(F.col("standard_ok")).select(*USER_COLUMNS, delivery)
     names = sorted(r[0] for r in deltas.select(delivery).distinct().collect()
                    if r[0] is not None)
     current, _ = split_users(users, codes, "standard")
-    current = write_parquet(current, f"{out_dir}/step=0", mode="overwrite")
-    for step, name in enumerate(names, start=1):
+    current = write_version(current, out_dir)
+    for name in names:
         batch = flagged.where(F.col(delivery) == name).select(*USER_COLUMNS)
-        current = write_parquet(upsert_by_key(current, batch, "id"), f"{out_dir}/step={step}",
-                                mode="overwrite")
+        current = write_version(upsert_by_key(current, batch, "id"), out_dir)
     return current
 
 

@@ -39,7 +39,6 @@ def build_session(master: str | None = "local[*]", app: str = "reelhouse",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

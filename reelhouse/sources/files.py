@@ -84,9 +84,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     return df.sparkSession.read.parquet(path)
 
 
-def stage_overwrite(df: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at ``path`` with ``df`` and return it, read back."""
-    return write_parquet(df, path, mode="overwrite")
+def stage_replace(df: DataFrame, table: str) -> DataFrame:
+    """Replace the staging table ``table`` with ``df``: a new version that readers take as the
+    table (earlier loads stay as older versions; nothing is deleted).  Returns it, read back."""
+    from reelhouse.sources.versions import write_version
+    return write_version(df, table)
 
 
 def table_append(df: DataFrame, path: str, columns: list[str]) -> None:

@@ -1,10 +1,10 @@
 """Streaming table maintenance: likes per time bucket, the valid user table, and the type-2
 user dimension, each kept current as new data arrives.
 
-Table-valued state is kept as versions: every micro-batch writes the whole new table to a
-folder named for its batch id, computed from the latest version of an earlier batch.  A
-batch replayed after a failure recomputes and overwrites its own version, so it is applied
-exactly once, and readers take the latest version.
+Table-valued state is kept as versions (``reelhouse.sources.versions``): every micro-batch
+writes the whole new table as the version named by its batch id, computed from the latest
+version of an earlier batch.  A batch replayed after a failure finds its complete version
+and writes nothing, so it is applied exactly once; readers take the latest version.
 """
 
 from __future__ import annotations
@@ -20,40 +20,13 @@ from reelhouse.operators.tables import upsert_in_order
 from reelhouse.plans.history import scd2_apply
 from reelhouse.plans.users import split_users
 from reelhouse.schemas import EVENT_COLUMNS, RAW_EVENT_SCHEMA, USER_COLUMNS
-from reelhouse.sources.files import write_parquet
-
-VERSION = "version"
+from reelhouse.sources.versions import latest_version, read_version, write_version
 
 # Spark's RocksDB-backed state store keeps large deduplication state on local disk instead of
 # the executor heap, with changes checkpointed to the query's checkpoint folder.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/{VERSION}={version}"
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The highest version number written under ``table`` (below ``before`` if given)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    found = [v for v in found if before is None or v < before]
-    return max(found) if found else None
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(version_path(table, latest_version(spark, table)))
-
-
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
@@ -85,7 +58,7 @@ def stream_likes_per_bucket(spark: SparkSession, events_dir: str, out: str, chec
         .agg(F.count(F.lit(1)).alias("likes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(out, batch_id))
+        write_version(batch, out, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
@@ -112,21 +85,21 @@ def stream_refresh_users(spark: SparkSession, users: DataFrame, codes: DataFrame
     deltas = reader.parquet(deltas_dir)
     if latest_version(spark, out) is None:
         valid, _ = split_users(users, codes, "standard")
-        write_parquet(valid, version_path(out, -1), mode="overwrite")
+        write_version(valid, out, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         names = sorted(r[0] for r in batch.select("delivery").distinct().collect()
                        if r[0] is not None)
         if not names:
             return
-        current = spark.read.parquet(version_path(out, latest_version(spark, out, batch_id)))
+        current = read_version(spark, out, latest_version(spark, out, batch_id))
         flagged = user_flags(batch.where(F.col("delivery").isNotNull()), codes)
         valid = flagged.where("standard_ok").select(*USER_COLUMNS, "delivery")
         rejected = flagged.where(~F.col("standard_ok")).select(*USER_COLUMNS, "delivery") \
             .distinct()
-        write_parquet(upsert_in_order(current, valid, "id", "delivery", names[-1]),
-                      version_path(out, batch_id), mode="overwrite")
-        rejected.write.mode("overwrite").parquet(f"{rejected_out}/batch_id={batch_id}")
+        write_version(upsert_in_order(current, valid, "id", "delivery", names[-1]), out,
+                      batch_id)
+        write_version(rejected, rejected_out, batch_id)
 
     writer = deltas.writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
@@ -144,15 +117,15 @@ def stream_scd2_changes(spark: SparkSession, dim: DataFrame, changes_dir: str, o
         + ", timestamp BIGINT, batch INT"
     changes = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(changes_dir)
     if latest_version(spark, out) is None:
-        write_parquet(dim, version_path(out, -1), mode="overwrite")
+        write_version(dim, out, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(version_path(out, latest_version(spark, out, batch_id)))
+        current = read_version(spark, out, latest_version(spark, out, batch_id))
         numbers = sorted(r[0] for r in batch.select("batch").distinct().collect()
                          if r[0] is not None)
         for number in numbers:
             current = scd2_apply(current, batch.where(F.col("batch") == number))
-        write_parquet(current, version_path(out, batch_id), mode="overwrite")
+        write_version(current, out, batch_id)
 
     writer = changes.writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
