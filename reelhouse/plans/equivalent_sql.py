@@ -302,7 +302,7 @@ parts AS (
     SELECT file, line, string_split(line, ',') AS f FROM ul
 ),
 marked AS (
-    SELECT line, f[1] AS key, file = (SELECT max(file) FROM parts WHERE f[1] <> 'id') AS is_new,
+    SELECT line, f[1] AS key, file = (SELECT max(file) FROM parts) AS is_new,
            CASE WHEN coalesce(len(f) >= 6 AND f[2] <> '' AND f[3] <> ''
                      AND regexp_full_match(f[4], '{EMAIL_FULL_RE2}')
                      AND f[5] IN (SELECT code FROM country_codes) AND f[6] IN ('0', '1'), false)

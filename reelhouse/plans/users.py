@@ -110,7 +110,7 @@ def apply_user_deliveries(spark: SparkSession, users: DataFrame, deltas: DataFra
 
     The table is written as a new version of ``out_dir`` before the first delivery and after
     each one, and read back, so each step starts from stored data and lineage stays one step
-    long.  Only the list of delivery names reaches the driver.
+    long.  Only the list of delivery names is collected to the Spark driver.
     """
     flagged = user_flags(deltas.select(*USER_COLUMNS, delivery), codes) \
         .where(F.col("standard_ok")).select(*USER_COLUMNS, delivery)
@@ -162,11 +162,10 @@ def refresh_users_from_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
     rejected lines separately, old and new lines are merged on field 1 by a full outer join
     that keeps the new line; output lines are rejoined with commas.
     """
-    user_lines = lines.where(file_kind() == "users") \
-        .select("file", strip_cr().alias("line"))
-    user_lines = user_lines.withColumn("f", F.split("line", ",")) \
+    all_lines = lines.where(file_kind() == "users").select("file", strip_cr().alias("line"))
+    last = all_lines.agg(F.max("file").alias("__last"))
+    user_lines = all_lines.withColumn("f", F.split("line", ",")) \
         .where(F.col("f")[0] != "id")
-    last = user_lines.agg(F.max("file").alias("__last"))
     marked = user_lines.join(F.broadcast(last), user_lines["file"] == last["__last"], "left") \
         .withColumn("is_new", F.col("__last").isNotNull())
     fields = marked.select("line", "is_new", F.col("f")[0].alias("key"),

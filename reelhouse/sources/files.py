@@ -20,9 +20,15 @@ def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Header CSV files with column types inferred from the values (one extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+def read_csv_inferred(spark: SparkSession, path: str | list[str], sampling_ratio: float = 1.0
+                      ) -> DataFrame:
+    """Header CSV files with column types inferred from the values.
+
+    Inference is an extra pass over the input; on large inputs pass a ``sampling_ratio`` below
+    1 so only that share is read to infer types (all rows are still loaded).
+    """
+    return spark.read.option("header", True).option("inferSchema", True) \
+        .option("samplingRatio", sampling_ratio).csv(path)
 
 
 def read_csv_declared(spark: SparkSession, path: str | list[str], schema: T.StructType,
@@ -41,9 +47,11 @@ def read_csv_declared(spark: SparkSession, path: str | list[str], schema: T.Stru
     return reader.schema(schema).csv(path)
 
 
-def read_jsonl_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """JSON Lines with the schema taken from the union of keys seen."""
-    return spark.read.json(path)
+def read_jsonl_inferred(spark: SparkSession, path: str | list[str], sampling_ratio: float = 1.0
+                        ) -> DataFrame:
+    """JSON Lines with the schema taken from the union of keys seen (``sampling_ratio`` as
+    for ``read_csv_inferred``)."""
+    return spark.read.option("samplingRatio", sampling_ratio).json(path)
 
 
 def read_jsonl_declared(spark: SparkSession, path: str | list[str], schema: T.StructType

@@ -319,3 +319,13 @@ def test_outputs_refuse_an_existing_path(spark, tmp_path):
     validate_users(S.users(spark), S.codes(spark), "standard", path)
     with pytest.raises(Exception):
         validate_users(S.users(spark), S.codes(spark), "standard", path)
+
+
+def test_line_refresh_takes_the_last_file_even_when_it_is_only_a_header(spark):
+    header = "id,fname,lname,email,country,subscription,categories"
+    rows = [("landing/users/a.csv", 1, header), ("landing/users/a.csv", 2,
+                                                "1,A,B,a@example.com,US,1,x"),
+            ("landing/users/b.csv", 1, header)]
+    lines = spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING")
+    got = [tuple(r) for r in U.refresh_users_from_lines(lines, S.codes(spark)).collect()]
+    assert got == [("valid", "1,A,B,a@example.com,US,1,x")]
