@@ -135,11 +135,13 @@ def _valid_like_pairs(events: DataFrame) -> DataFrame:
     return likes(events).where(F.col("user_id").isNotNull() & F.col("video_id").isNotNull())
 
 
-def approx_distinct_likers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_likers(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated number of different users who liked each video (HyperLogLog++).
 
     Duplicates cannot change a distinct count, so the exact deduplication is skipped and the
-    sketch is merged with partial aggregation: a viral video costs no single task more.
+    sketch is merged with partial aggregation: a viral video costs no single task more.  With
+    ``rsd`` 0.02 each video's sketch holds 4096 registers and 95% of estimates fall within
+    about 4% of the exact count.
     """
     pairs = _valid_like_pairs(flatten_envelopes(raw))
     return pairs.groupBy("video_id").agg(
