@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,27 +59,39 @@ def read_jsonl_declared(spark: SparkSession, path: str | list[str], schema: T.St
     return spark.read.schema(schema).json(path)
 
 
-def number_lines(whole: DataFrame) -> DataFrame:
-    """``(file, value)`` rows holding whole files as ``(file, line_no, line)``, 1-based.
+def number_split_lines(lines: DataFrame) -> DataFrame:
+    """Number lines read by splits: ``(file, split, pos, line)`` to ``(file, line_no, line)``.
 
-    A final newline does not start an extra line; a trailing carriage return stays part of
-    the line, as it is in the file.  An empty file gives no lines.
+    ``split`` is the byte offset where the file split starts and ``pos`` increases with the
+    reading order inside a task (``monotonically_increasing_id``).  A split is read by one
+    task from start to end, so a line's number is the count of lines in earlier splits of its
+    file, plus its rank in its own split.  Only one row per split is aggregated and joined
+    back, so large files are read and numbered by many tasks.
     """
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = whole.where(F.length("value") > 0).select(
-        "file", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    splits = lines.groupBy("file", "split").agg(F.min("pos").alias("__first"),
+                                                F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy("file").orderBy("split")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("__before", F.coalesce(before, F.lit(0))) \
+        .withColumnRenamed("file", "__file").withColumnRenamed("split", "__split")
+    numbered = lines.join(splits, (lines["file"] == splits["__file"])
+                          & (lines["split"] == splits["__split"]))
+    line_no = F.col("__before") + F.col("pos") - F.col("__first") + 1
+    return numbered.select("file", line_no.cast("long").alias("line_no"), "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files as ``(file, line_no, line)``.
+    """Text files as ``(file, line_no, line)``, split into many tasks like any text read.
 
-    Each file is read whole by one task to number its lines (a delivered file is the unit of
-    arrival and stays small next to the folder it lands in).
+    Lines end at ``\n`` only, so a carriage return stays part of its line, as in the file; a
+    final newline does not start an extra line.
     """
-    whole = spark.read.text(path, wholetext=True)
-    return number_lines(whole.select(F.col("_metadata.file_path").alias("file"), "value"))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"))
+    return number_split_lines(lines)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",

@@ -78,7 +78,7 @@ def test_video_arrivals_survive_a_restart(spark, tmp_path):
                                       "4,D,https://x.example.com/4,10,3,2"], now + 1)
     arrivals.validate_videos_on_arrival(spark, str(landing), out, ck).awaitTermination()
     arrivals.validate_videos_on_arrival(spark, str(landing), out, ck).awaitTermination()
-    got = sorted((r.id, r.private) for r in spark.read.parquet(out).collect())
+    got = sorted((r.id, r.private) for r in arrivals.read_batches(spark, out).collect())
     assert got == [(1, 0), (3, 1)]
 
 
@@ -102,3 +102,23 @@ def test_ingest_once_loads_and_archives_each_file_once(spark, tmp_path):
                    ("landing/events/e2.jsonl", "events", 2),
                    ("landing/users/u1.csv", "users", 1)]
     assert not os.path.exists(landing / "users" / "u1.csv")
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_path):
+    import random
+    rng = random.Random(7)
+    want = []
+    for k in range(4):
+        lines = [("x" * rng.randint(0, 90)) + ("\r" if rng.random() < 0.2 else "")
+                 for _ in range(rng.randint(1, 300))]
+        _write(str(tmp_path / f"f{k}.txt"), lines)
+        want += [(f"f{k}.txt", i + 1, line) for i, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        got = sorted((os.path.basename(r.file), r.line_no, r.line)
+                     for r in read_numbered_lines(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
