@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.scalars import integer_text
+from reelhouse.schemas import EVENT_TYPES, VIDEO_COLUMNS
 
 # Word characters for the e-mail boundaries: Unicode letters, digits and underscore.
 _WORD = r"[\p{L}\p{N}_]"
@@ -56,22 +57,18 @@ def email_loose(c: str | Column) -> Column:
     return _col(c).rlike(EMAIL_LOOSE)
 
 
-def rule_email(c: str | Column, mode: str = "search") -> Column:
-    modes = {"search": email_search, "full": email_full, "loose": email_loose}
-    return modes[mode](c)
-
-
 def rule_binary_flag(c: str | Column) -> Column:
-    """'0' or '1' for text columns, 0 or 1 for numeric ones."""
+    """Exactly the text '0' or '1'."""
     return _col(c).isin("0", "1")
 
 
 def rule_binary_number(c: str | Column) -> Column:
+    """The number 0 or 1."""
     return _col(c).isin(0, 1)
 
 
 def rule_event_type(c: str | Column, types: list[str] | None = None) -> Column:
-    from reelhouse.schemas import EVENT_TYPES
+    """One of the known event types, compared exactly (case and spaces matter)."""
     return _col(c).isin(*(types or EVENT_TYPES))
 
 
@@ -151,7 +148,6 @@ def video_flags(df: DataFrame) -> DataFrame:
     warehouse: id, name and url present, time and creator castable to integers, URL pattern,
     private 0 or 1.
     """
-    from reelhouse.schemas import VIDEO_COLUMNS
     flagged = df.withColumns({
         "no_nulls": _all_present(VIDEO_COLUMNS),
         "url_prefix": flag(rule_url_prefix("url")),

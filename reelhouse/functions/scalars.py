@@ -18,9 +18,6 @@ def join_tags(tags: str | Column) -> Column:
     return F.coalesce(F.array_join(_col(tags), ",", ""), F.lit(""))
 
 
-def split_categories(categories: str | Column) -> Column:
-    """';'-joined interests as an array; empty tokens are kept."""
-    return F.split(_col(categories), ";")
 
 
 def concat_tags(a: str | Column, b: str | Column) -> Column:
@@ -28,8 +25,6 @@ def concat_tags(a: str | Column, b: str | Column) -> Column:
     return F.concat(F.coalesce(_col(a), F.lit("")), F.lit(","), F.coalesce(_col(b), F.lit("")))
 
 
-def contains_text(haystack: str | Column, needle: str | Column) -> Column:
-    return _col(haystack).contains(_col(needle))
 
 
 def format_delimited(cols: list[str | Column]) -> Column:
@@ -43,8 +38,6 @@ def floor_bucket(value: str | Column, width: int) -> Column:
     return F.floor(exact).cast("long")
 
 
-def safe_cast(value: str | Column, type_name: str) -> Column:
-    return _col(value).try_cast(type_name)
 
 
 def trim_spaces(value: str | Column) -> Column:

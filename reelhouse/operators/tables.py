@@ -38,12 +38,8 @@ def except_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.join(keys, null_safe_match(a, keys, a.columns), "left_anti")
 
 
-def semi_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
-    return left.join(right, on, "left_semi")
 
 
-def anti_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
-    return left.join(right, on, "left_anti")
 
 
 def upsert_by_key(base: DataFrame, delta: DataFrame, key: str = "id") -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def with_file(df: DataFrame, name: str = "file") -> DataFrame:
-    """Add the path of the file each row came from."""
-    return df.withColumn(name, F.col("_metadata.file_path"))
 
 
 def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
