@@ -54,21 +54,30 @@ def upsert_by_key(base: DataFrame, delta: DataFrame, key: str = "id") -> DataFra
     return kept.unionByName(delta.select(*base.columns))
 
 
+# Largest number of copies of one row generated from a single array.
+REPEAT_CHUNK = 10000
+
+
 def full_outer_prefer_right(left: DataFrame, right: DataFrame, key: str = "id") -> DataFrame:
     """Full outer join on ``key`` (NULL is a key value like any other) keeping the right row.
 
     Each pair of a left and a right row with one key gives the right row, so repeated keys
     multiply; a key on one side only gives that side's rows.  Instead of joining row to row,
     the left side is counted per key and each right row is repeated that many times, which
-    keeps a hot key to one aggregated row on the build side.
+    keeps a hot key to one aggregated row on the build side.  Copies are generated in chunks
+    of at most ``REPEAT_CHUNK`` so no row ever expands into one huge array.
     """
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("__n")) \
         .withColumnRenamed(key, "__key")
     right_rows = right.join(counts, right[key].eqNullSafe(counts["__key"]), "left") \
         .withColumn("__copies", F.coalesce(F.col("__n"), F.lit(1)))
-    repeated = right_rows.select(
+    chunked = right_rows.withColumn("__chunk", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("__copies") - 1) / REPEAT_CHUNK).cast("long"))))
+    in_chunk = F.least(F.lit(REPEAT_CHUNK).cast("long"),
+                       F.col("__copies") - F.col("__chunk") * REPEAT_CHUNK)
+    repeated = chunked.select(
         *[F.col(c) for c in right.columns],
-        F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))).alias("__one")
+        F.explode(F.array_repeat(F.lit(1), in_chunk.cast("int"))).alias("__one")
     ).drop("__one")
     right_keys = right.select(F.col(key).alias("__key")).distinct()
     left_only = left.join(right_keys, left[key].eqNullSafe(right_keys["__key"]), "left_anti")

@@ -329,3 +329,13 @@ def test_line_refresh_takes_the_last_file_even_when_it_is_only_a_header(spark):
     lines = spark.createDataFrame(rows, "file STRING, line_no BIGINT, line STRING")
     got = [tuple(r) for r in U.refresh_users_from_lines(lines, S.codes(spark)).collect()]
     assert got == [("valid", "1,A,B,a@example.com,US,1,x")]
+
+
+def test_full_outer_repeats_past_one_chunk(spark):
+    from reelhouse.operators import tables as T
+    left = spark.range(T.REPEAT_CHUNK + 5).selectExpr("1L AS id", "id AS v")
+    right = spark.createDataFrame([(1, 100), (1, 200)], "id BIGINT, v BIGINT")
+    out = T.full_outer_prefer_right(left, right, "id")
+    assert out.count() == 2 * (T.REPEAT_CHUNK + 5)
+    assert sorted(r[0] for r in out.groupBy("v").count().select("count").collect()) == \
+        [T.REPEAT_CHUNK + 5] * 2
