@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Local folders created for applications that run without a shared checkpoint folder.
+_LOCAL: dict[str, str] = {}
+
 
 def build_session(master: str | None = "local[*]", app: str = "reelhouse",
                   shuffle_partitions: int | None = None,
@@ -48,15 +51,18 @@ def build_session(master: str | None = "local[*]", app: str = "reelhouse",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for tables a job writes; ``spark.checkpoint.dir`` when it is set."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    """The shared folder for tables a job writes: ``spark.checkpoint.dir`` when it is set.
+
+    Otherwise the context's checkpoint folder, and only when neither exists (local runs) a
+    new local folder, which is also registered as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or _LOCAL.get(sc.applicationId) \
+        or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="reelhouse-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(configured)
+        _LOCAL[sc.applicationId] = configured
     return configured.rstrip("/")
 
 
