@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.scalars import epoch_to_timestamp, floor_bucket, integer_text
+from reelhouse.functions.scalars import epoch_to_datetime, floor_bucket, integer_text
 from reelhouse.operators.events import (
     created, distinct_events, flatten_envelopes, likes, remove_author_likes,
     weighted_likes_without_author,
@@ -240,11 +240,12 @@ def daily_engagement(raw: DataFrame) -> DataFrame:
     """Per UTC day of the event time: distinct likes, comments and creations, and the number
     of different users with any event that day.  Events without a usable time are left out.
 
+    Days are taken from the zone-free time, so they are UTC days in any session time zone.
     Distinct users are counted exactly with a (day, user) grouping first, so a busy day is
     spread over many tasks before the per-day count.
     """
     events = distinct_events(raw) \
-        .withColumn("day", F.to_date(epoch_to_timestamp("timestamp"))) \
+        .withColumn("day", F.to_date(epoch_to_datetime("timestamp"))) \
         .where(F.col("day").isNotNull())
     counts = events.groupBy("day").agg(
         F.count_if(F.col("event") == "like").alias("likes"),
