@@ -45,3 +45,21 @@ def test_model_examples_plan_has_no_python(spark, sf0001):
                                     read_table(spark, sf0001, "user_deltas"))
     plan = ex._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_batch_filter_reaches_the_scan(spark, sf0001):
+    from pyspark.sql import functions as F
+    from reelhouse.sources.tables import read_table
+    changes = read_table(spark, sf0001, "user_changes").where(F.col("batch") == 1)
+    plan = history.scd2_apply(read_table(spark, sf0001, "dim_users"), changes) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(batch,1)" in plan
+
+
+def test_as_of_lookup_reads_only_needed_dimension_columns(spark, sf0001):
+    from reelhouse.sources.tables import read_table
+    rows = warehouse.video_dimension_rows(read_table(spark, sf0001, "videos"),
+                                          read_table(spark, sf0001, "dim_users"), "as_of")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "struct<key:string,id:bigint,effective_start:timestamp_ntz,effective_end:" \
+           "timestamp_ntz>" in plan
