@@ -6,12 +6,11 @@ import collections
 import datetime
 import decimal
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from reelhouse.session import build_session
+from reelhouse.session import build_session, work_dir
 
 TABLES = ["users", "user_deltas", "user_changes", "dim_users", "videos", "video_events",
           "landing_lines", "country_codes"]
@@ -27,8 +26,10 @@ def tables_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "reelhouse-tests", 8,
-                            {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelhouse-test-")})
+    # The shared folder comes from spark.checkpoint.dir when the environment sets it;
+    # otherwise work_dir creates and registers a local one.
+    session = build_session("local[8]", "reelhouse-tests", 8)
+    work_dir(session)
     yield session
     session.stop()
 
