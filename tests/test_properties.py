@@ -101,3 +101,25 @@ def test_scd2_without_ties_ignores_batch_split(spark, rows_):
     split = spark.createDataFrame(split.collect(), split.schema)
     split = H.scd2_apply(split, _changes(spark, rows_[:half], 2))
     assert _bag(split) == _bag(whole)
+
+
+def _pairwise_full_outer(left, right):
+    """Row-pair full outer join on the first field, NULL matching NULL, keeping the right row."""
+    out = []
+    for r in right:
+        matches = [lrow for lrow in left if lrow[0] == r[0]]
+        out += [r] * max(len(matches), 1)
+    right_keys = {r[0] for r in right}
+    out += [lrow for lrow in left if lrow[0] not in right_keys]
+    return collections.Counter(out)
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(ids, small_text), max_size=8),
+       right=st.lists(st.tuples(ids, small_text), max_size=6))
+def test_full_outer_prefer_right_equals_pairwise_join(spark, left, right):
+    from reelhouse.operators.tables import full_outer_prefer_right
+    ddl = "id BIGINT, v STRING"
+    got = full_outer_prefer_right(spark.createDataFrame(left, ddl),
+                                  spark.createDataFrame(right, ddl), "id")
+    assert _bag(got) == _pairwise_full_outer(left, right)
