@@ -143,8 +143,7 @@ def test_validation_profiles_reject_nine_and_eleven(spark):
 
 
 def test_warehouse_keeps_null_email_and_subscription(spark):
-    base = [S._user(1, "US", None, "a", email=None)]
-    base[0] = (1, "A", "B", None, "US", None, "a")
+    base = [(1, "A", "B", None, "US", None, "a")]
     assert U.validate_users_warehouse(S.users(spark, base)).count() == 1
     valid, _ = U.split_users(S.users(spark, base), S.codes(spark), "standard")
     assert valid.count() == 0
