@@ -82,8 +82,7 @@ def interest_match(categories: Column, tags: Column, match: str = "substring") -
     if match == "substring":
         hit = F.exists(tokens, lambda c: tags.contains(c))
     elif match == "exact":
-        tag_list = F.split(tags, ",")
-        hit = F.exists(tokens, lambda c: (c != F.lit("")) & F.array_contains(tag_list, c))
+        hit = F.arrays_overlap(F.array_remove(tokens, ""), F.split(tags, ","))
     else:
         raise ValueError(f"unknown match mode {match!r}")
     return categories.isNotNull() & F.coalesce(hit, F.lit(False))
