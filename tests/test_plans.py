@@ -63,3 +63,15 @@ def test_as_of_lookup_reads_only_needed_dimension_columns(spark, sf0001):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "struct<key:string,id:bigint,effective_start:timestamp_ntz,effective_end:" \
            "timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("job,partial", [
+    (analytics.run_video_tags_replay, "partial_max"),
+    (analytics.run_approx_distinct_likers, "partial_approx_count_distinct"),
+    (analytics.run_approx_like_delay_quantiles, "partial_percentile_approx"),
+    (analytics.run_category_affinity, "partial_count"),
+    (history.run_user_version_ends, "partial_min"),
+], ids=["replay", "likers", "quantiles", "affinity", "version_ends"])
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf0001, job, partial):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert partial in plan
