@@ -17,7 +17,7 @@ from reelhouse.functions.rules import (
 from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.functions.scalars import format_delimited
 from reelhouse.operators.tables import (
-    delete_where, full_outer_prefer_right, union_distinct, upsert_by_key,
+    delete_where, full_outer_prefer_right, union_distinct, upsert_by_key, upsert_in_order,
 )
 from reelhouse.schemas import USER_COLUMNS
 from reelhouse.session import new_path
@@ -104,19 +104,26 @@ def refresh_users(users: DataFrame, deltas: DataFrame, codes: DataFrame
 
 
 def apply_user_deliveries(spark: SparkSession, users: DataFrame, deltas: DataFrame,
-                          codes: DataFrame, out_dir: str, delivery: str = "delivery"
-                          ) -> DataFrame:
+                          codes: DataFrame, out_dir: str, delivery: str = "delivery",
+                          every_step: bool = True) -> DataFrame:
     """Apply each delta delivery, in ascending delivery name order, to the valid user table.
 
-    The table is written as a new version of ``out_dir`` before the first delivery and after
-    each one, and read back, so each step starts from stored data and lineage stays one step
-    long.  Only the list of delivery names is collected to the Spark driver.
+    With ``every_step`` the table is written as a new version of ``out_dir`` before the first
+    delivery and after each one, and read back, so each step starts from stored data and
+    lineage stays one step long.  Without it all deliveries are applied as one plan
+    (``upsert_in_order``) and written once, which replaces one full-table rewrite per
+    delivery by one aggregate per id.  Only the list of delivery names is collected to the
+    Spark driver.
     """
     flagged = user_flags(deltas.select(*USER_COLUMNS, delivery), codes) \
         .where(F.col("standard_ok")).select(*USER_COLUMNS, delivery)
     names = sorted(r[0] for r in deltas.select(delivery).distinct().collect()
                    if r[0] is not None)
     current, _ = split_users(users, codes, "standard")
+    if not every_step:
+        if names:
+            current = upsert_in_order(current, flagged, "id", delivery, names[-1])
+        return write_version(current, out_dir)
     current = write_version(current, out_dir)
     for name in names:
         batch = flagged.where(F.col(delivery) == name).select(*USER_COLUMNS)
