@@ -106,26 +106,30 @@ def stream_refresh_users(spark: SparkSession, users: DataFrame, codes: DataFrame
 
 
 def stream_scd2_changes(spark: SparkSession, dim: DataFrame, changes_dir: str, out: str,
-                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint: str, max_files: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
     """Apply user change batches to the type-2 dimension as each batch file arrives.
 
     Each load batch is one Parquet file in ``changes_dir`` (the staged change columns with
-    ``batch``).  Batches inside one micro-batch are applied in load order.  Version -1 is the
-    stored dimension; a replayed batch changes nothing because stored versions win.
+    ``batch``), so a batch is applied whole.  The batches of one micro-batch are applied in
+    load order as one plan (``scd2_apply(..., in_batch_order=True)``) and the dimension is
+    written once per micro-batch.  Version -1 is the stored dimension; a replayed batch
+    changes nothing because stored versions win.
     """
     schema = ", ".join(f"{c} {'BIGINT' if c == 'id' else 'STRING'}" for c in USER_COLUMNS) \
         + ", timestamp BIGINT, batch INT"
-    changes = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(changes_dir)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    changes = reader.parquet(changes_dir)
     if latest_version(spark, out) is None:
         write_version(dim, out, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_version(spark, out, latest_version(spark, out, batch_id))
-        numbers = sorted(r[0] for r in batch.select("batch").distinct().collect()
-                         if r[0] is not None)
-        for number in numbers:
-            current = scd2_apply(current, batch.where(F.col("batch") == number))
-        write_version(current, out, batch_id)
+        changes_in_order = batch.where(F.col("batch").isNotNull())
+        write_version(scd2_apply(current, changes_in_order, in_batch_order=True), out,
+                      batch_id)
 
     writer = changes.writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now)
