@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from reelhouse.llm.storage import written
 from reelhouse.sources.versions import read_all_versions, write_version
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = "spark.sql.streaming.stateStore"
+#: Keep state on disk, without reserving space ahead in each of its many small stores.
+STATE_SETTINGS = {
+    f"{STATE}.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def comparable(text: Column) -> Column:
@@ -41,8 +46,9 @@ def remember_texts(spark: SparkSession, documents: str, folder: str) -> DataFram
             .select(digest(F.col("text")).alias("digest"),
                     F.struct("doc_id", F.col("_metadata.file_path").alias("file")).alias("row"))
             .groupBy("digest").agg(F.count("*").alias("group_size"), F.max("row").alias("kept")))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = (seen.writeStream.outputMode("update").trigger(availableNow=True)
                   .option("checkpointLocation", f"{folder}/state")
@@ -50,7 +56,8 @@ def remember_texts(spark: SparkSession, documents: str, folder: str) -> DataFram
                   .start())
         stream.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # A text's count only grows, so its latest row is the one with the largest.
     return (read_all_versions(spark, f"{folder}/texts")
             .groupBy("digest").agg(F.max(F.struct("group_size", "kept")).alias("last"))
