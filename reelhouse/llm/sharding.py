@@ -102,21 +102,16 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
 
 
-def shard_documents(docs: DataFrame, shards: int | None = None,
-                    target_bytes: int | None = None) -> DataFrame:
-    """``docs`` with the column shard, from 0.
+def _text_group() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
-    Give the number of ``shards``, or ``target_bytes`` and as many shards are made as the
-    corpus needs.  The dimensions are text length, source and language.  Documents with equal
-    text share a shard, so that copies never straddle, say, training and validation shards;
-    null text counts as empty.  An input column named shard is replaced.  An empty table gives
-    an empty table.
-    """
-    docs = docs.drop("shard")
-    group = F.xxhash64(F.coalesce("text", F.lit("")))
+
+def text_shards(docs: DataFrame, shards: int | None, target_bytes: int | None) -> DataFrame:
+    """The shard of every text, which is named by its hash: __group and shard."""
     size = text_size(F.col("text"))
     items = written(docs.select(
-        group.alias("key"), size.alias("weight"), F.log(size.cast("double")).alias("length"),
+        _text_group().alias("key"), size.alias("weight"),
+        F.log(size.cast("double")).alias("length"),
         text_rank(F.col("source")).alias("source"), text_rank(F.col("lang")).alias("lang"))
         .groupBy("key").agg(F.sum("weight").alias("weight"), F.min("length").alias("length"),
                             F.min("source").alias("source"), F.min("lang").alias("lang")),
@@ -124,10 +119,22 @@ def shard_documents(docs: DataFrame, shards: int | None = None,
     if shards is None:
         total = items.agg(F.sum("weight")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
-    leaves = kd_leaves(items, ["length", "source", "lang"], shards)
-    return (docs.withColumn("__group", group)
-            .join(leaves.select(F.col("key").alias("__group"), F.col("leaf").alias("shard")),
-                  "__group").drop("__group"))
+    return kd_leaves(items, ["length", "source", "lang"], shards).select(
+        F.col("key").alias("__group"), F.col("leaf").alias("shard"))
+
+
+def shard_documents(docs: DataFrame, shards: int | None = None,
+                    target_bytes: int | None = None) -> DataFrame:
+    """``docs`` with the column shard, from 0.
+
+    Give the number of ``shards``, or ``target_bytes`` and as many shards are made as the
+    corpus needs.  The dimensions are text length, source and language.  Documents with equal
+    text share a shard, so that copies never straddle, say, training and validation shards;
+    null text counts as empty.  An input column named shard is replaced.  An empty table gives
+    an empty table.
+    """
+    return (docs.drop("shard").withColumn("__group", _text_group())
+            .join(text_shards(docs, shards, target_bytes), "__group").drop("__group"))
 
 
 def shard_index(docs: DataFrame, shards: int) -> DataFrame:
@@ -136,12 +143,12 @@ def shard_index(docs: DataFrame, shards: int) -> DataFrame:
     slot is the document's place in its shard.  law names what the layout keeps equal: the
     bytes of the shards.  grown_shard is null, because one shard more moves every cut.
     """
-    text = F.coalesce("text", F.lit(""))
-    placed = shard_documents(docs.select("doc_id", "text", "source", "lang"), shards)
-    rows = written(placed.select("doc_id", text_size(F.col("text")).alias("size"),
-                                 F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "shard"),
-                   "shard-index")
-    return (numbered(rows, "shard", F.xxhash64("doc_id", "text_crc32", "size"), "slot")
+    rows = docs.select("doc_id", text_size(F.col("text")).alias("size"),
+                       F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
+                       _text_group().alias("__group"))
+    placed = written(rows.join(text_shards(docs, shards, None), "__group").drop("__group"),
+                     "shard-index")
+    return (numbered(placed, "shard", F.xxhash64("doc_id", "text_crc32", "size"), "slot")
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                     F.col("slot").cast("long").alias("slot"),
                     F.lit(None).cast("int").alias("grown_shard")))
