@@ -16,12 +16,14 @@ from reelhouse.schemas import EVENT_COLUMNS
 def parse_object(text: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first value, so a line must also end with '}' once
-    surrounding white space is removed.
+    ``try_parse_json`` stops after the first value.  Between brackets, the line must therefore
+    be the only element of an array, and it must end with '}' but for white space.
     """
-    v = F.try_parse_json(text)
-    ends_ok = F.rtrim(text).endswith("}")
-    return F.when(ends_ok & F.schema_of_variant(v).startswith("OBJECT"), v)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.try_variant_get(array, "$[0]", "variant")
+    single = (F.try_variant_get(array, "$[1]", "variant").isNull()
+              & text.rlike(r"\}[ \t\r\n]*\z"))
+    return F.when(single & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def json_type(v: Column, field: str) -> Column:

@@ -82,8 +82,7 @@ def rule_url_pattern(c: str | Column) -> Column:
 
 def rule_integral(c: str | Column) -> Column:
     """The number (or its text) has no fractional part: '12' and '12.0' pass."""
-    d = _col(c).cast("string").try_cast("decimal(38,9)")
-    return d == F.floor(d)
+    return _col(c).cast("string").rlike(r"\A *[+-]?[0-9]+(\.0*)? *\z")
 
 
 def rule_castable(c: str | Column) -> Column:

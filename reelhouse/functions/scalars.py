@@ -18,15 +18,6 @@ def join_tags(tags: str | Column) -> Column:
     return F.coalesce(F.array_join(_col(tags), ",", ""), F.lit(""))
 
 
-
-
-def concat_tags(a: str | Column, b: str | Column) -> Column:
-    """``a + ',' + b`` with NULLs read as '', so a trailing comma can remain."""
-    return F.concat(F.coalesce(_col(a), F.lit("")), F.lit(","), F.coalesce(_col(b), F.lit("")))
-
-
-
-
 def format_delimited(cols: list[str | Column]) -> Column:
     """Values joined by ',' with no quoting; NULL becomes an empty field."""
     return F.array_join(F.array(*[_col(c).cast("string") for c in cols]), ",", "")
@@ -38,8 +29,6 @@ def floor_bucket(value: str | Column, width: int) -> Column:
     return F.floor(exact).cast("long")
 
 
-
-
 def trim_spaces(value: str | Column) -> Column:
     """Remove leading and trailing space characters only."""
     return F.trim(_col(value))
@@ -48,7 +37,7 @@ def trim_spaces(value: str | Column) -> Column:
 def integer_text(value: str | Column) -> Column:
     """The text as a 64-bit integer: optional sign and decimal digits, spaces around allowed."""
     t = trim_spaces(value)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
 def epoch_ntz() -> Column:
@@ -62,13 +51,13 @@ MAX_EPOCH_SECONDS = 9223372036854
 def epoch_to_timestamp(seconds: str | Column) -> Column:
     """Epoch seconds as an instant; out-of-range values give NULL instead of failing."""
     s = _col(seconds)
-    return F.when(F.abs(s) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
 def epoch_to_datetime(seconds: str | Column) -> Column:
     """Epoch seconds as a zone-free time (seconds after 1970-01-01 00:00:00)."""
     s = _col(seconds)
-    return F.when(F.abs(s) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_add("SECOND", s, epoch_ntz()))
+    return F.when(s.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_add("SECOND", s, epoch_ntz()))
 
 
 def datetime_to_epoch(value: str | Column) -> Column:

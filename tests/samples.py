@@ -24,32 +24,29 @@ def _user(i, country, sub, cats, fname=None, email=None):
             email if email is not None else f"person{i}@example.com", country, sub, cats)
 
 
+# One user without interests, one whose every rule fails and one of whom only the id is known.
 BASE_USERS = [
-    _user(0, "US", "1", "animals;duck;cute;travel"),
-    _user(1, "CA", "0", "animals;duck;bicycle"),
-    _user(2, "US", "1", "duck;cute;bicycle"),
-    _user(3, "CA", "0", "animals;cute;travel;bicycle;mountains"),
-    _user(4, "UK", "0", "animals;duck"),
-    _user(5, "US", "1", "food;cute"),
-    _user(6, "CA", "0", "animals;food;travel;mountains"),
-    _user(7, "US", "1", "animals;food;travel;bicycle"),
-    _user(8, "UK", "0", "animals;food;travel;bicycle"),
-    _user(9, "xxx", "xx", None, email="xxx"),
-    _user(10, "UK", "0", None),
-    (11, None, None, None, None, None, None),
+    _user(31, "DE", "1", "chess;jazz"),
+    _user(32, "FR", "0", "jazz;baking"),
+    _user(33, "US", "1", "chess"),
+    _user(34, "CA", "0", "gardens;baking"),
+    _user(35, "US", "0", "gardens"),
+    _user(36, "Narnia", "yes", "chess", email="none"),
+    _user(37, "FR", "1", None),
+    (38, None, None, None, None, None, None),
 ]
 
+# Other interests, another address, and a new user.
 DELTA_USERS = [
-    _user(2, "US", "1", "duck;cute;animals"),
-    _user(3, "CA", "0", "animals;cute;travel;bicycle;mountains", email="changed3@example.com"),
-    _user(12, "CA", "1", "animals;duck;travel"),
+    _user(33, "US", "1", "jazz;gardens"),
+    _user(35, "US", "0", "gardens", email="moved35@example.com"),
+    _user(40, "DE", "1", "chess;jazz"),
 ]
 
 VIDEOS = [
-    (100, "Duck video", "https://videos.example.com/watch?v=100", "1642663347", "1", 0),
-    (101, "Bike video", "https://videos.example.com/watch?v=101", "1642763347", "7", 0),
-    (110, "Secret video", "https://videos.example.com/watch?v=110", "1642765647", "6", 1),
-    (999, "Broken video", "sss", "d", "s", None),
+    (501, "Endgames", "https://clips.example.org/501", "1700000000", "31", 0),
+    (502, "Rye bread", "https://clips.example.org/502", "1700050000", "34", 1),
+    (503, "Unfinished", "", "soon", "nobody", None),
 ]
 
 
@@ -65,25 +62,21 @@ def _envelope(*children):
     return (None, None, None, None, None, None, list(children))
 
 
+# Two videos.  One like comes before its video exists, one is by the author, one is of a video
+# that nobody created; an envelope brings a like and a comment together.
 RAW_EVENTS = [
-    _plain(1, 100, "created", 1642663347, ["cute", "duck", "animals"]),
-    _plain(4, 100, "like", 1642943347),
-    _envelope(_ev(2, 100, "like", 1642953347),
-              _ev(2, 100, "commented", 1642954347, comment="Nice, isn't it")),
-    _plain(3, 100, "commented", 1642964347, comment="Text"),
-    _plain(1, 100, "add_tags", 1642968347, ["food"]),
-    _plain(5, 100, "like", 1642994347),
-    _plain(6, 100, "like", 1642998347),
-    _plain(3, 101, "created", 1642664347, ["travel", "bicycle", "mountains"]),
-    _plain(6, 101, "commented", 1642675347, comment="Text"),
-    _plain(2, 101, "remove_tags", 1642689347, ["mountains"]),
-    _envelope(_ev(0, 101, "like", 1642690000), _ev(7, 101, "like", 1642695000)),
-    _plain(1, 101, "like", 1642703000),
-    _plain(6, 101, "like", 1642753000),
-    _plain(5, 101, "like", 1642783000),
-    _plain(4, 101, "like", 1643143000),
-    _plain(4, 101, "commented", 1643143000, comment="mail me at someone@example.com"),
-    _plain(4, 110, "like", 1643143000),
+    _plain(32, 502, "like", 1699999999),
+    _plain(31, 501, "created", 1700000000, ["chess", "strategy"]),
+    _plain(34, 502, "created", 1700050000, ["baking", "gardens"]),
+    _plain(32, 501, "like", 1700100100),
+    _envelope(_ev(33, 501, "like", 1700100900),
+              _ev(33, 501, "commented", 1700100950, comment="Why not the rook, though?")),
+    _plain(31, 501, "remove_tags", 1700150000, ["strategy"]),
+    _plain(33, 502, "like", 1700200000),
+    _plain(35, 502, "like", 1700200500),
+    _plain(34, 502, "add_tags", 1700250000, ["jazz"]),
+    _plain(34, 502, "like", 1700300000),
+    _plain(31, 999, "like", 1700400000),
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from reelhouse.plans import analytics as A
 from reelhouse.plans import equivalent_sql as Q
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 REPORTS = [
     ("flatten_envelopes", A.run_flatten_envelopes),

@@ -7,7 +7,7 @@ import math
 from reelhouse.plans import analytics as A
 from reelhouse.plans import equivalent_sql as Q
 
-from conftest import duck
+from compare import duck
 
 _EXACT_LIKERS = "WITH " + Q._EV + """
 SELECT video_id, count(DISTINCT user_id) FROM ev

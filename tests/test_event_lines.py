@@ -11,7 +11,7 @@ import pytest
 
 from reelhouse.plans import events as E
 
-from conftest import multiset
+from compare import multiset
 
 TYPES = {"created", "like", "commented", "add_tags", "remove_tags"}
 
@@ -91,7 +91,7 @@ def test_strict_lines_match_python(spark, request, which):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_line_jobs_match_duckdb_json(spark, request, which, name):
     from reelhouse.plans import equivalent_sql as Q
-    from conftest import assert_same_rows, duck
+    from compare import assert_same_rows, duck
     tables = request.getfixturevalue(which)
     job = getattr(E, f"run_{name}")
     assert_same_rows(job(spark, tables), duck(tables), getattr(Q, name))

@@ -6,7 +6,7 @@ import samples as S
 from reelhouse.plans import equivalent_sql as Q
 from reelhouse.plans import model as M
 
-from conftest import duck
+from compare import duck
 
 _PAIRS = "WITH " + Q._EV + """
 SELECT count(*), avg(liked::DOUBLE) FROM (

@@ -22,19 +22,17 @@ def rows(df, *order):
     return [tuple(r) for r in (df.orderBy(*order) if order else df).collect()]
 
 
-def test_flatten_gives_nineteen_events(spark):
+def test_flatten_gives_every_event(spark):
     flat = flatten_envelopes(S.raw_events(spark))
     counts = dict(rows(flat.groupBy("event").count()))
-    assert flat.count() == 19
-    assert counts == {"like": 11, "commented": 4, "created": 2, "add_tags": 1, "remove_tags": 1}
-    assert E.validate_events_standard(S.raw_events(spark)).count() == 19
+    assert flat.count() == 12
+    assert counts == {"like": 7, "commented": 1, "created": 2, "add_tags": 1, "remove_tags": 1}
+    assert E.validate_events_standard(S.raw_events(spark)).count() == 12
 
 
 def test_likes_per_bucket(spark):
     got = dict(rows(A.likes_per_bucket(S.raw_events(spark))))
-    want = {1643143: 2, **{b: 1 for b in (1642690, 1642695, 1642703, 1642753, 1642783,
-                                          1642943, 1642953, 1642994, 1642998)}}
-    assert got == want
+    assert got == {1699999: 1, 1700100: 2, 1700200: 2, 1700300: 1, 1700400: 1}
 
 
 def test_negative_timestamp_bucket(spark):
@@ -44,19 +42,20 @@ def test_negative_timestamp_bucket(spark):
 
 def test_video_tags_joined_and_replay(spark):
     joined = dict(rows(A.video_tags_joined(S.raw_events(spark))))
-    assert joined == {100: "cute,duck,animals,food", 101: "travel,bicycle,mountains,"}
+    assert joined == {501: "chess,strategy,", 502: "baking,gardens,jazz"}
     replay = {k: list(v) for k, v in rows(A.video_tags_replay(S.raw_events(spark)))}
-    assert replay == {100: ["animals", "cute", "duck", "food"], 101: ["bicycle", "travel"]}
+    assert replay == {501: ["chess"], 502: ["baking", "gardens", "jazz"]}
 
 
-def test_all_likes_survive_author_removal(spark):
-    assert A.likes_without_author(S.raw_events(spark)).count() == 11
+def test_only_the_authors_like_is_removed(spark):
+    got = rows(A.likes_without_author(S.raw_events(spark)))
+    assert len(got) == 6 and (34, 502) not in got
 
 
 def test_category_affinity_sample(spark):
     got = rows(A.category_affinity(S.raw_events(spark), S.users(spark), S.deltas(spark)),
                "user_id")
-    assert got == [(0, 1, 0), (1, 1, 0), (2, 2, 0), (4, 1, 1), (5, 1, 1), (6, 2, 0), (7, 1, 0)]
+    assert got == [(32, 1, 1), (33, 2, 2), (35, 2, 0)]
     for options in ({"match": "exact"}, {"tags": "replay"}):
         assert rows(A.category_affinity(S.raw_events(spark), S.users(spark), S.deltas(spark),
                                         **options), "user_id") == got
@@ -66,7 +65,7 @@ def test_category_affinity_one_profile_each(spark):
     upserted = U.upsert_users(S.users(spark), S.deltas(spark))
     got = dict((u, s) for u, s, _ in rows(A.category_affinity(
         S.raw_events(spark), None, None, profile_table=upserted)))
-    assert got[2] == 1
+    assert got == {32: 1, 33: 1, 35: 1}
 
 
 def _affinity(spark, raw_rows, user_rows, **options):
@@ -134,12 +133,12 @@ def test_country_codes_case_sensitive(spark):
     assert got == {"BH": False, "B": True, "UK": True, "us": False, None: False}
 
 
-def test_validation_profiles_reject_nine_and_eleven(spark):
+def test_validation_profiles_reject_the_two_bad_rows(spark):
     for profile in ("standard", "strict"):
         _, rejected = U.split_users(S.users(spark), S.codes(spark), profile)
-        assert sorted(r[0] for r in rejected.select("id").collect()) == [9, 11]
+        assert sorted(r[0] for r in rejected.select("id").collect()) == [36, 38]
     kept = U.validate_users_warehouse(S.users(spark))
-    assert sorted(r[0] for r in kept.select("id").collect()) == list(range(9)) + [10]
+    assert sorted(r[0] for r in kept.select("id").collect()) == [31, 32, 33, 34, 35, 37]
 
 
 def test_warehouse_keeps_null_email_and_subscription(spark):
@@ -152,31 +151,31 @@ def test_warehouse_keeps_null_email_and_subscription(spark):
 def test_refresh_users_sample(spark):
     valid, rejected = U.refresh_users(S.users(spark), S.deltas(spark), S.codes(spark))
     got = {r.id: r for r in valid.collect()}
-    assert sorted(got) == list(range(9)) + [10, 12]
-    assert got[2].categories == "duck;cute;animals"
-    assert got[3].email == "changed3@example.com"
+    assert sorted(got) == [31, 32, 33, 34, 35, 37, 40]
+    assert got[33].categories == "jazz;gardens"
+    assert got[35].email == "moved35@example.com"
     assert rejected.count() == 2
 
 
 def test_invalid_delta_keeps_old_row_and_null_categories_replace(spark):
-    delta = [S._user(1, "ZZ", "1", "x"), S._user(2, "US", "1", None)]
+    delta = [S._user(31, "ZZ", "1", "x"), S._user(32, "US", "1", None)]
     valid, rejected = U.refresh_users(S.users(spark), S.deltas(spark, delta), S.codes(spark))
     got = {r.id: r for r in valid.collect()}
-    assert got[1].country == "CA" and got[2].categories is None
-    assert [r.id for r in rejected.collect() if r.country == "ZZ"] == [1]
+    assert got[31].country == "DE" and got[32].categories is None
+    assert [r.id for r in rejected.collect() if r.country == "ZZ"] == [31]
 
 
 def test_union_distinct_keeps_both_profiles(spark):
     union = U.users_union_distinct(S.users(spark), S.deltas(spark))
-    assert union.count() == 15
+    assert union.count() == 11
     assert sorted(r[0] for r in union.groupBy("id").count().where("count = 2").collect()) == \
-        [2, 3]
+        [33, 35]
 
 
 def test_videos_sample(spark):
     for profile in ("basic", "warehouse"):
         kept = V.validate_videos(S.videos(spark), profile)
-        assert sorted(r[0] for r in kept.select("id").collect()) == [100, 101, 110]
+        assert sorted(r[0] for r in kept.select("id").collect()) == [501, 502]
 
 
 def test_url_rules(spark):
@@ -191,9 +190,8 @@ def test_video_dimension_times(spark):
     dim = W.video_dimension_rows(S.videos(spark), S.empty_dim(spark), "all")
     got = sorted(r.creation_timestamp.astimezone(datetime.timezone.utc).replace(tzinfo=None)
                  for r in dim.collect())
-    assert got == [datetime.datetime(2022, 1, 20, 7, 22, 27),
-                   datetime.datetime(2022, 1, 21, 11, 9, 7),
-                   datetime.datetime(2022, 1, 21, 11, 47, 27)]
+    assert got == [datetime.datetime(2023, 11, 14, 22, 13, 20),
+                   datetime.datetime(2023, 11, 15, 12, 6, 40)]
 
 
 def _epoch_history(dim, user_id):
@@ -338,3 +336,31 @@ def test_full_outer_repeats_past_one_chunk(spark):
     assert out.count() == 2 * (T.REPEAT_CHUNK + 5)
     assert sorted(r[0] for r in out.groupBy("v").count().select("count").collect()) == \
         [T.REPEAT_CHUNK + 5] * 2
+
+
+def test_integer_text_takes_whole_values_only(spark):
+    from reelhouse.functions.scalars import integer_text
+    df = spark.createDataFrame([(" 12 ",), ("123\n",), ("12.0",), ("+7",)], "t STRING")
+    assert [r[0] for r in df.select(integer_text("t")).collect()] == [12, None, None, 7]
+
+
+def test_whole_numbers_are_told_exactly(spark):
+    df = spark.createDataFrame([("12",), ("12.0",), ("12.0000000001",), ("x",)], "t STRING")
+    assert [r[0] for r in df.select(R.flag(R.rule_integral("t"))).collect()] == \
+        [True, True, False, False]
+
+
+def test_extreme_epochs_give_null(spark):
+    from reelhouse.functions.scalars import epoch_to_datetime, epoch_to_timestamp
+    df = spark.createDataFrame([(-2 ** 63,), (2 ** 63 - 1,)], "t BIGINT")
+    assert [tuple(r) for r in df.select(epoch_to_datetime("t"), epoch_to_timestamp("t")).collect()] \
+        == [(None, None)] * 2
+
+
+def test_a_line_is_one_json_object(spark):
+    from reelhouse.functions.json_lines import parse_object
+    # Made-up lines: two objects, trailing text, white space at the end.
+    lines = ['{"a":1}{"b":2}', '{"a":1} junk}', '{"a":1},{"b":2}', '{"a":1}\t', "[1]", None]
+    df = spark.createDataFrame([(x,) for x in lines], "t STRING")
+    assert [r[0] for r in df.select(parse_object(F.col("t")).isNotNull()).collect()] == \
+        [False, False, False, True, False, False]
