@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import chain
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -76,7 +77,8 @@ class CompressionDistance:
         typical = typical[-TOXIC_STEMS:]
         common = sorted(seen[0], key=lambda s: (-seen[0][s], s))[:ORDINARY_STEMS + len(typical)]
         shared, more = common[:ORDINARY_STEMS], common[ORDINARY_STEMS:]
-        self.contents = [b"".join(map(StemCodes().__getitem__, shared + own))
+        # zstandard does not look up the last bytes of a dictionary, so they hold no stem.
+        self.contents = [b"".join(map(StemCodes().__getitem__, shared + own)) + bytes(CODE_BYTES)
                          for own in (more, typical)]
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -86,10 +88,9 @@ class CompressionDistance:
                 3, source_size=CODE_BYTES * WINDOW_WORDS, dict_size=len(content),
                 hash_log=TABLE_LOG, chain_log=TABLE_LOG,
                 write_content_size=False, write_checksum=False, write_dict_id=False)
-            words = content and zstandard.ZstdCompressionDict(
-                content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            made.append(zstandard.ZstdCompressor(dict_data=words or None,
-                                                 compression_params=settings))
+            words = zstandard.ZstdCompressionDict(content,
+                                                  dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            made.append(zstandard.ZstdCompressor(dict_data=words, compression_params=settings))
         return made
 
     def of(self, texts: Iterator[list[str]]) -> Iterator[float]:
@@ -98,8 +99,11 @@ class CompressionDistance:
         codes, step = StemCodes(), CODE_BYTES * WINDOW_WORDS
         for text in texts:
             whole = b"".join(map(codes.__getitem__, text))
+            if len(whole) < step:  # a shorter window would hardly compress at all
+                whole = (whole * WINDOW_WORDS)[:step]
             saved = 0
             for at in range(0, len(whole), step):
+                at = min(at, len(whole) - step)
                 window = whole[at:at + step]
                 less = len(ordinary.compress(window)) - len(toxic.compress(window))
                 saved += less if less >= LEAST_DIFFERENCE else 0
@@ -110,7 +114,7 @@ class ToxicityModel:
     """Score from 0 to 1 by compression distance, calibrated on texts not in the dictionaries."""
 
     def __init__(self, texts: list[str | None], toxic: list[int]):
-        parts, labels = [stems(t) for t in texts], np.array(toxic, int)
+        parts, labels = [list(map(intern, stems(t))) for t in texts], np.array(toxic, int)
         held = list(map(set, parts))
         self.distance = CompressionDistance(held, labels)
         fold = np.arange(len(parts)) % FOLDS
