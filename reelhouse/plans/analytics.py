@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.scalars import epoch_to_datetime, floor_bucket, integer_text
+from reelhouse.operators.joins import join_in_parts
 from reelhouse.operators.events import (
     created, distinct_events, flatten_envelopes, likes, remove_author_likes,
     weighted_likes_without_author,
@@ -117,8 +118,8 @@ def category_affinity(raw: DataFrame, users: DataFrame, deltas: DataFrame,
             "video_id", F.array_join("tags", ",").alias("tags"), F.lit(1).cast("long").alias("m"))
     else:
         raise ValueError(f"unknown tags mode {tags!r}")
-    joined = liked.join(prof_w, liked["user_id"] == prof_w["id"], "inner") \
-        .join(tag_rows, "video_id", "inner")
+    interested = liked.join(prof_w, liked["user_id"] == prof_w["id"], "inner")
+    joined = join_in_parts(interested, tag_rows, "video_id", by="user_id")
     weight = F.col("n") * F.col("k") * F.col("m")
     hit = interest_match(F.col("categories"), F.col("tags"), match)
     return joined.groupBy("user_id").agg(
@@ -174,15 +175,16 @@ def unknown_references(raw: DataFrame, users: DataFrame, deltas: DataFrame,
     user_ids = users.select("id").unionByName(deltas.select("id")) \
         .where(F.col("id").isNotNull()).distinct()
     video_ids = videos.select("id").where(F.col("id").isNotNull()).distinct()
-    unknown_user = events.where(F.col("user_id").isNotNull()) \
-        .join(user_ids, events["user_id"] == user_ids["id"], "left_anti") \
-        .agg(F.count(F.lit(1)).alias("events")) \
-        .select(F.lit("unknown_user").alias("check_name"), "events")
-    unknown_video = events.where(F.col("video_id").isNotNull()) \
-        .join(video_ids, events["video_id"] == video_ids["id"], "left_anti") \
-        .agg(F.count(F.lit(1)).alias("events")) \
-        .select(F.lit("unknown_video").alias("check_name"), "events")
-    return unknown_user.unionByName(unknown_video)
+
+    def unknown(column: str, known: DataFrame, name: str) -> DataFrame:
+        # Counted per id first, so that a popular id is one row in the join.
+        counts = events.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).count()
+        return counts.join(known, "id", "left_anti") \
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("events")) \
+            .select(F.lit(name).alias("check_name"), "events")
+
+    return unknown("user_id", user_ids, "unknown_user") \
+        .unionByName(unknown("video_id", video_ids, "unknown_video"))
 
 
 def event_duplicates(raw: DataFrame) -> DataFrame:
@@ -227,12 +229,12 @@ def approx_like_delay_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFr
     first_created = created(events) \
         .where(F.col("video_id").isNotNull() & F.col("timestamp").isNotNull()) \
         .groupBy("video_id").agg(F.min("timestamp").alias("c"))
-    delays = like_events.join(first_created, "video_id", "inner") \
-        .select("video_id", (F.col("timestamp") - F.col("c")).alias("delay"))
-    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
-    return delays.groupBy("video_id").agg(F.count(F.lit(1)).alias("likes"), q.alias("q")) \
-        .select("video_id", "likes", F.col("q")[0].cast("long").alias("p50"),
-                F.col("q")[1].cast("long").alias("p90"))
+    # The creation time shifts all likes of a video alike, so it can be taken off afterwards.
+    q = F.percentile_approx("timestamp", [0.5, 0.9], accuracy)
+    return like_events.groupBy("video_id").agg(F.count(F.lit(1)).alias("likes"), q.alias("q")) \
+        .join(first_created, "video_id", "inner") \
+        .select("video_id", "likes", (F.col("q")[0] - F.col("c")).cast("long").alias("p50"),
+                (F.col("q")[1] - F.col("c")).cast("long").alias("p90"))
 
 
 def daily_engagement(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from reelhouse.operators.events import flatten_envelopes
 from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.schemas import EVENT_COLUMNS
 from reelhouse.session import new_path
-from reelhouse.sources.tables import read_table, spread
+from reelhouse.sources.tables import read_table
 from reelhouse.sources.versions import write_version
 
 LINE_EVENT_COLUMNS = ["file", "line_no", "child_no"] + EVENT_COLUMNS
@@ -101,9 +101,9 @@ def write_checked_lines(checked: DataFrame, path: str) -> DataFrame:
 
 
 def run_event_line_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_line_shapes(spread(read_table(spark, tables_dir, "landing_lines")))
+    return event_line_shapes(read_table(spark, tables_dir, "landing_lines"))
 
 
 def run_validate_event_lines_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, tables_dir, "landing_lines"))
+    lines = read_table(spark, tables_dir, "landing_lines")
     return write_checked_lines(line_events(lines), new_path(spark, "event-lines"))

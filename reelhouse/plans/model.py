@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.operators.joins import join_in_parts
 from reelhouse.operators.events import distinct_events
 from reelhouse.operators.tags import video_tags_replay
 from reelhouse.plans.analytics import profiles
+from reelhouse.session import new_path
 from reelhouse.sources.tables import read_table
 
 FEATURES = ["match_substring", "match_exact", "shared_tags", "jaccard", "n_interests", "n_tags"]
@@ -43,8 +45,8 @@ def interaction_examples(raw: DataFrame, users: DataFrame, deltas: DataFrame) ->
     interests = user_interests(users, deltas)
     tags = video_tags_replay(events)
     empty = F.array().cast("array<string>")
-    joined = pairs.join(interests, pairs["user_id"] == interests["id"], "left") \
-        .join(tags, "video_id", "left") \
+    interested = pairs.join(interests, pairs["user_id"] == interests["id"], "left")
+    joined = join_in_parts(interested, tags, "video_id", by="user_id", how="left") \
         .select("user_id", "video_id", "label",
                 F.coalesce("interests", empty).alias("interests"),
                 F.coalesce("tags", empty).alias("tags"))
@@ -76,11 +78,11 @@ def interest_like_model(raw: DataFrame, users: DataFrame, deltas: DataFrame,
     the fitted intercept and coefficient of every feature.
     """
     spark = raw.sparkSession
-    examples = held_out(interaction_examples(raw, users, deltas))
+    # Training reads the examples many times, so they are stored first.
+    stored = new_path(spark, "interaction-examples")
+    held_out(interaction_examples(raw, users, deltas)).write.parquet(stored)
+    examples = spark.read.parquet(stored)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if checkpoint_dir:
-        assembled = assembled.checkpoint(eager=True)
     train = assembled.where(~F.col("held_out"))
     test = assembled.where("held_out")
     model = LogisticRegression(maxIter=max_iter, regParam=0.0, featuresCol="features",

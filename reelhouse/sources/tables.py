@@ -10,14 +10,3 @@ from reelhouse.session import table_path
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer partitions than that.
-
-    Meant only for CPU-heavy per-row work (parsing JSON lines): a table stored as a few large
-    files or row groups would otherwise be parsed by a few tasks.  Inputs that already have
-    enough partitions are returned unchanged, so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
