@@ -3,7 +3,8 @@
 The tree splits the corpus at weighted medians, each time along the metadata dimension that is
 widest within the node, until every leaf holds its share of the bytes.  All medians of one
 level are found together from histograms, so the number of jobs grows with the depth of the
-tree and not with the number of shards.
+tree and not with the number of shards.  The tree is built over cells, sums of documents with
+like metadata, so that only they and not the documents are read again at every level.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from reelhouse.llm.storage import written
 
 BINS = 4096
 ROWS_PER_BUCKET = 100_000
+#: A cell holds about this part of a shard's bytes at most, which bounds how uneven shards are.
+CELLS_PER_SHARD = 256
 
 
 def text_rank(column: Column) -> Column:
@@ -102,6 +105,18 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
 
 
+def with_cells(items: DataFrame, dimensions: list[str], most: float) -> DataFrame:
+    """``items`` with the column cell, equal for some that agree in all ``dimensions``.
+
+    Where items that agree weigh more than ``most`` together, a hash of their keys deals them
+    into as many cells as they need.
+    """
+    parts = written(items.groupBy(*dimensions).agg(
+        F.ceil(F.sum("weight") / most).alias("parts")), "shard-groups")
+    part = F.pmod(F.xxhash64("key", F.lit("part")), F.col("parts"))
+    return items.join(parts, dimensions).select("*", F.xxhash64(*dimensions, part).alias("cell"))
+
+
 def _text_group() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
@@ -109,18 +124,23 @@ def _text_group() -> Column:
 def text_shards(docs: DataFrame, shards: int | None, target_bytes: int | None) -> DataFrame:
     """The shard of every text, which is named by its hash: __group and shard."""
     size = text_size(F.col("text"))
+    dimensions = ["length", "source", "lang"]
     items = written(docs.select(
         _text_group().alias("key"), size.alias("weight"),
-        F.log(size.cast("double")).alias("length"),
+        F.round(F.log2(size.cast("double")) * 4).alias("length"),
         text_rank(F.col("source")).alias("source"), text_rank(F.col("lang")).alias("lang"))
-        .groupBy("key").agg(F.sum("weight").alias("weight"), F.min("length").alias("length"),
-                            F.min("source").alias("source"), F.min("lang").alias("lang")),
-        "shard-items")
+        .groupBy("key").agg(F.sum("weight").alias("weight"),
+                            *[F.min(d).alias(d) for d in dimensions]), "shard-items")
+    total = items.agg(F.sum("weight")).first()[0] or 0
     if shards is None:
-        total = items.agg(F.sum("weight")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
-    return kd_leaves(items, ["length", "source", "lang"], shards).select(
-        F.col("key").alias("__group"), F.col("leaf").alias("shard"))
+    items = written(with_cells(items, dimensions, max(1.0, total / shards / CELLS_PER_SHARD)),
+                    "shard-cell-items")
+    cells = written(items.groupBy(F.col("cell").alias("key")).agg(
+        F.sum("weight").alias("weight"), *[F.min(d).alias(d) for d in dimensions]), "shard-cells")
+    leaves = kd_leaves(cells, dimensions, shards).withColumnRenamed("key", "cell")
+    return items.join(leaves, "cell").select(F.col("key").alias("__group"),
+                                             F.col("leaf").alias("shard"))
 
 
 def shard_documents(docs: DataFrame, shards: int | None = None,
