@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from reelhouse.llm.storage import written
 
 LINES = 3
+#: Documents with repeats are marked in a bitmap of so many bits (8 MB), which every task holds.
+MARKS = 1 << 26
 
 
 def text_lines(text: Column) -> Column:
@@ -54,6 +56,18 @@ def repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
             .groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
+def _with_marks(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with __marked, which is false only where ``spans`` surely lacks the document."""
+    mark = F.pmod(F.xxhash64("__doc"), F.lit(MARKS))
+    part, at = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    bitmap = spans.groupBy(part.alias("__part")).agg(F.bitmap_construct_agg(at).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (docs.withColumn("__part", part).join(F.broadcast(bitmap), "__part", "left")
+            .withColumn("__marked", F.coalesce(
+                F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1, F.lit(False)))
+            .drop("__part", "__bits"))
+
+
 def drop_repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
     """``docs`` with repeated passages cut out of text, and removed_lines, how many lines went.
 
@@ -67,7 +81,12 @@ def drop_repeated_lines(docs: DataFrame, lines: int = LINES) -> DataFrame:
     stays = F.filter(text_lines(F.col("text")), lambda _, at: ~F.exists(
         "__spans", lambda span: at.between(span["start"], span["end"])))
     removed = F.aggregate("__spans", F.lit(0), lambda n, span: n + span["end"] - span["start"] + 1)
-    return (docs.withColumn("__doc", name).join(spans, "__doc", "left").withColumns({
+    # Only texts that may hold repeats are shuffled to meet their spans.
+    marked = _with_marks(docs.withColumn("__doc", name), spans)
+    cut = marked.where("__marked").join(spans, "__doc", "left").withColumns({
         "text": F.when(F.isnull("__spans"), F.col("text")).otherwise(F.array_join(stays, "\n")),
         "removed_lines": F.coalesce(removed, F.lit(0)),
-    }).drop("__doc", "__spans"))
+    })
+    whole = marked.where("not __marked").withColumn("removed_lines", F.lit(0))
+    return (cut.drop("__doc", "__spans", "__marked")
+            .unionByName(whole.drop("__doc", "__marked")))
