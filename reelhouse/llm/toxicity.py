@@ -1,9 +1,10 @@
 """Tell toxic documents by how well their windows compress with toxic and with ordinary words.
 
 Two zstandard dictionaries share their ordinary words; one of them also holds the words that
-are typical of toxic texts, the other more ordinary ones.  A window that compresses shorter
-with the toxic dictionary speaks for toxicity.  Before compression every word stem is replaced
-by a code of fixed length, so that only whole stems match and not chance runs of letters.
+are more frequent in toxic texts than chance explains, the other more ordinary ones.  A window
+that compresses shorter with the toxic dictionary speaks for toxicity.  Before compression every
+word stem is replaced by a code of fixed length, so that only whole stems match and not chance
+runs of letters.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain
 from sys import intern
 
 import numpy as np
@@ -27,13 +27,14 @@ WORDS = re.compile(r"\w+")
 STEM_LETTERS = 5
 CODE_BYTES = 8
 WINDOW_WORDS = 8
-TOXIC_STEMS = 400
 ORDINARY_STEMS = 7_500
-#: A stem is typical of toxic texts if this share of them holds it, so many times the share of
-#: ordinary ones, and by so many standard deviations more.
-TYPICAL_SHARE = 0.02
-TYPICAL_RATIO = 10
-TYPICAL_DEVIATIONS = 1.7
+#: A stem is typical of toxic texts if it surely (by so many standard errors) is more than so
+#: many times as frequent there.  Slight differences would count as much as insults do.
+TYPICAL_ERRORS, TYPICAL_TIMES = 3, 4
+#: Both kinds count as if one more text had this share of a stem, so that few texts prove little.
+DOUBT = 0.02
+#: Shorter texts count as so long, lest each of their words seems frequent.
+LEAST_LENGTH = 20
 FOLDS = 4
 #: Size of zstandard's tables; in smaller ones the stems of a dictionary displace each other.
 TABLE_LOG = 17
@@ -58,27 +59,45 @@ def stems(text: str | None) -> list[str]:
     return [word[:STEM_LETTERS] for word in WORDS.findall((text or "").lower())]
 
 
+class StemShares:
+    """The stems of some texts, and how large a part each is of each text.
+
+    The root of a stem's share is kept, which tames texts that repeat one word.
+    """
+
+    def __init__(self, texts: list[list[str]]):
+        numbers: dict[str, int] = {}
+        rows = [(numbers.setdefault(stem, len(numbers)), n, times / max(len(text), LEAST_LENGTH))
+                for n, text in enumerate(texts) for stem, times in Counter(text).items()]
+        self.names = list(numbers)
+        self.stem, self.text = (np.array([row[i] for row in rows], int) for i in (0, 1))
+        self.root = np.array([row[2] for row in rows], float) ** 0.5
+
+    def frequency(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mean root of every stem in the chosen texts (a mask), and the mean's variance."""
+        chosen, total = texts[self.text], max(1, int(texts.sum()))
+        stem, root = self.stem[chosen], self.root[chosen]
+        mean = np.bincount(stem, root, len(self.names)) / total
+        square = (np.bincount(stem, root ** 2, len(self.names)) + DOUBT) / total
+        return mean, (square - mean ** 2) / total
+
+
 class CompressionDistance:
     """Measures documents against dictionaries trained on texts of both kinds."""
 
-    def __init__(self, texts: list[set[str]], toxic: np.ndarray):
-        seen = {kind: Counter(chain.from_iterable(t for t, label in zip(texts, toxic)
-                                                  if label == kind)) for kind in (0, 1)}
-        total = {kind: max(1, int((toxic == kind).sum())) for kind in (0, 1)}
-
-        def contrast(stem: str) -> float:
-            """How much more often toxic texts hold the stem; zero unless that is typical."""
-            here, there = seen[1][stem] / total[1], seen[0][stem] / total[0]
-            error = ((here + 1 / total[1]) / total[1] + (there + 1 / total[0]) / total[0]) ** 0.5
-            typical = (here >= max(TYPICAL_SHARE, TYPICAL_RATIO * there)
-                       and here - there >= TYPICAL_DEVIATIONS * error)
-            return here - there if typical else 0.0
-        typical = sorted((s for s in seen[1] if contrast(s)), key=lambda s: (contrast(s), s))
-        typical = typical[-TOXIC_STEMS:]
-        common = sorted(seen[0], key=lambda s: (-seen[0][s], s))[:ORDINARY_STEMS + len(typical)]
-        shared, more = common[:ORDINARY_STEMS], common[ORDINARY_STEMS:]
+    def __init__(self, shares: StemShares, ordinary: np.ndarray, toxic: np.ndarray):
+        (there, there_error), (here, here_error) = map(shares.frequency, (ordinary, toxic))
+        excess = ((here - TYPICAL_TIMES * there)
+                  / np.sqrt(here_error + TYPICAL_TIMES ** 2 * there_error))
+        order = np.argsort(excess, kind="stable")
+        typical = order[excess[order] >= TYPICAL_ERRORS]
+        # Ordinary texts may hold typical stems too, but only the toxic dictionary has them.
+        common = np.argsort(-there, kind="stable")
+        common = common[(there[common] > 0) & (excess[common] < TYPICAL_ERRORS)]
+        shared, more = np.split(common[:ORDINARY_STEMS + len(typical)], [ORDINARY_STEMS])
+        codes = StemCodes()
         # zstandard does not look up the last bytes of a dictionary, so they hold no stem.
-        self.contents = [b"".join(map(StemCodes().__getitem__, shared + own)) + bytes(CODE_BYTES)
+        self.contents = [b"".join(codes[shares.names[n]] for n in (*shared, *own)) + bytes(CODE_BYTES)
                          for own in (more, typical)]
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -115,13 +134,13 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str | None], toxic: list[int]):
         parts, labels = [list(map(intern, stems(t))) for t in texts], np.array(toxic, int)
-        held = list(map(set, parts))
-        self.distance = CompressionDistance(held, labels)
+        shares = StemShares(parts)
+        self.distance = CompressionDistance(shares, labels == 0, labels == 1)
         fold = np.arange(len(parts)) % FOLDS
         found = np.zeros(len(parts))
         for turn in range(FOLDS):
-            others = [h for h, f in zip(held, fold) if f != turn]
-            found[fold == turn] = list(CompressionDistance(others, labels[fold != turn]).of(
+            others = [(labels == kind) & (fold != turn) for kind in (0, 1)]
+            found[fold == turn] = list(CompressionDistance(shares, *others).of(
                 p for p, f in zip(parts, fold) if f == turn))
         self.weights = logistic_fit(np.log1p(found), labels)
 

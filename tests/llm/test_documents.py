@@ -140,3 +140,13 @@ def test_toxic_words_are_learned_and_found_in_held_out_texts(spark):
     scored = toxicity.with_toxicity(docs, toxicity.train(docs, known)).where(toxicity.held_out())
     wrong = scored.where((F.col("toxicity") >= toxicity.THRESHOLD) != (F.col("doc_id") % 4 == 0))
     assert scored.count() > 100 and wrong.count() <= 3
+
+
+def test_toxic_words_that_ordinary_texts_hold_now_and_then_are_learned(spark):
+    # "grumble" stands for an insult: four times in toxic texts, once in every eighth other one.
+    texts = [prose(i, 80) + " grumble" * (4 if i % 4 == 0 else i % 8 == 1) for i in range(800)]
+    docs = documents(spark, texts)
+    known = labels(spark, [(i, 1, int(i % 4 == 0)) for i in range(800)])
+    scored = toxicity.with_toxicity(docs, toxicity.train(docs, known)).where(toxicity.held_out())
+    wrong = scored.where((F.col("toxicity") >= toxicity.THRESHOLD) != (F.col("doc_id") % 4 == 0))
+    assert scored.count() > 200 and wrong.count() <= 6
