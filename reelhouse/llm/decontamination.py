@@ -3,7 +3,8 @@
 Spaced seeds are windows of words of which a fixed mask ignores some positions.  A replaced
 word spoils only the windows in which it is looked at, so a passage with scattered changes
 still shares seeds with the benchmark.  Where a seed of a document is also one of a benchmark
-item, both texts are laid over each other at that place and compared word by word.
+item, both texts are laid over each other at that place and compared word by word.  The longest
+stretch in which enough words agree decides, so parts of an item are found wherever they stand.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 
 MASKS = ("111011011", "110010100111")
 WORDS = re.compile(r"\w+")
-#: Words compared on either side of a hit, the fewest that decide, and the share that must agree.
-REACH = 30
+#: The fewest words that decide, and how many must agree for each that differs (four fifths).
 LEAST_WORDS = 12
-AGREEMENT = 0.8
+AGREEING = 4
 #: Words of the benchmark that tasks hold at a time; a larger benchmark is searched in turns.
 BLOCK_WORDS = 2_000_000
 
@@ -45,6 +45,23 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
+def longest_stretch(same: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest stretch of which four fifths are true, (0, 0) if there is none.
+
+    Differing words at its ends are left out as long as ``LEAST_WORDS`` words remain.
+    """
+    balance = np.concatenate([[0], np.cumsum(np.where(same, 1, -AGREEING))])
+    # The best start for an end is the first place where the balance was no higher than there.
+    starts = np.searchsorted(-np.minimum.accumulate(balance), -balance, "left")
+    end = int(np.argmax(np.arange(len(balance)) - starts))
+    start = int(starts[end])
+    while end - start > LEAST_WORDS and not same[end - 1]:
+        end -= 1
+    while end - start > LEAST_WORDS and not same[start]:
+        start += 1
+    return (start, end) if end > start else (0, 0)
+
+
 class Passages:
     """The seeds of some benchmark items, ready for lookup."""
 
@@ -72,17 +89,17 @@ class Passages:
             first = np.searchsorted(self.hashes, own[at], "left")
             last = np.searchsorted(self.hashes, own[at], "right")
             for place, a, b in zip(at[last > first], first[last > first], last[last > first]):
-                places.update((int(self.item[k]), int(place - self.at[k]), int(place) // REACH)
-                              for k in range(a, b))
+                places.update((int(self.item[k]), int(place - self.at[k])) for k in range(a, b))
         best: dict[int, tuple[int, int, int]] = {}
-        for n, start, near in places:
+        for n, start in sorted(places):
             passage = self.words[n]
-            low = max(0, -start, near * REACH - start - REACH)
-            high = min(len(passage), len(words) - start, (near + 2) * REACH - start)
-            agree = int((passage[low:high] == words[start + low:start + high]).sum())
-            if (high - low >= min(LEAST_WORDS, len(passage)) and agree >= AGREEMENT * (high - low)
+            low, high = max(0, -start), min(len(passage), len(words) - start)
+            same = passage[low:high] == words[start + low:start + high]
+            first, last = longest_stretch(same)
+            agree = int(same[first:last].sum())
+            if (last - first >= min(LEAST_WORDS, len(passage))
                     and agree > best.get(n, (0, 0, 0))[1]):
-                best[n] = (start + low, agree, high - low)
+                best[n] = (start + low + first, agree, last - first)
         return best
 
 
@@ -90,8 +107,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item found in a document, once for each pair of them.
 
     Returns doc_id, item_id, start (word of the document at which the overlap begins), agree
-    and compared (words).  At least 12 words (or the whole item) within 30 words around a
-    shared seed are compared, and four fifths of them must agree.  Words are runs of letters,
+    and compared (words).  An overlap is a stretch of at least 12 words (or the whole item) of
+    which four fifths agree; the one with the most agreeing words is reported.  Words are runs of letters,
     digits and underscores; case does not matter.  Items shorter than the shortest mask, null
     texts among them, cannot be told from common phrases and are never found.  Repeated rows
     are reported repeatedly.

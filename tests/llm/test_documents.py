@@ -132,6 +132,29 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3}
 
 
+def test_parts_of_benchmark_items_are_found_wherever_they_stand(spark):
+    item = prose(100, 50).split()
+    other = prose(1, 200).split()
+    texts = [" ".join(other[:at] + item[:25] + other[at:]) for at in range(0, 60, 6)]
+    texts += [" ".join(other[:30] + item[:25] + ["inserted"] + item[25:] + other[30:]),
+              " ".join(other[:30] + item[20:29] + other[30:])]
+    found = decontamination.benchmark_overlaps(documents(spark, texts),
+                                               benchmark(spark, [" ".join(item)])).collect()
+    assert sorted(r.doc_id for r in found) == list(range(11))
+    assert all(r.agree >= 25 and 5 * r.agree >= 4 * r.compared for r in found)
+
+
+def test_longest_stretch_equals_brute_force():
+    import numpy as np
+    for seed in range(200):
+        same = np.random.default_rng(seed).random(seed % 40) < 0.7
+        spans = [b - a for a in range(len(same)) for b in range(a + 1, len(same) + 1)
+                 if 5 * same[a:b].sum() >= 4 * (b - a)]
+        start, end = decontamination.longest_stretch(same)
+        assert 5 * same[start:end].sum() >= 4 * (end - start)
+        assert min(12, max(spans, default=0)) <= end - start <= max(spans, default=0)
+
+
 def test_toxic_words_are_learned_and_found_in_held_out_texts(spark):
     # "grumble" and "snark" stand for insults.
     texts = [prose(i, 80) + (" grumble snark" if i % 4 == 0 else "") for i in range(400)]
