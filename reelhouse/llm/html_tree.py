@@ -4,7 +4,8 @@ The pages of a site are laid over each other: elements with the same path from t
 one node of its tree.  What differs from page to page is content; menus, notices and the like
 repeat.  A node's importance is therefore the entropy of what stands in it, the texts or the
 layout of its children, whichever varies more.  Branches of low importance are cut from every
-page and the remaining blocks are its text.
+page.  What remains is its text, without elements whose names say that they frame the page,
+for reader comments vary as much as articles do.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ LEAST_IMPORTANCE = 0.55
 #: Pages that a node's name counts for: any node is taken for content until some pages speak
 #: against it, and what stands in an article for longer.
 CONTENT_PAGES, ARTICLE_PAGES = 5, 200
-#: Elements whose names say that they frame the page count less, however much they vary.
-FRAME_WEIGHT = 0.5
-FRAME = (r"(^|>)(head|nav|footer|aside|form|menu|dialog|button|select|textarea)\b"
-         r"|^((?!article|main).)*>header\b"
-         r"|[.](ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer"
-         r"|header|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share"
-         r"|sidebar|social|sponsored|subscribe|widget)(?![a-z])")
+ARTICLE = re.compile(r"(article|main)\b")
+#: Names of elements that frame a page, unless they hold its article.
+FRAME = re.compile(
+    r"^(head|nav|footer|aside|form|menu|dialog|button|select|textarea)\b"
+    r"|[.](ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer"
+    r"|header|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share"
+    r"|sidebar|social|sponsored|subscribe|widget)(?![a-z])")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label "
                    "mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())
@@ -147,20 +148,52 @@ def site_trees(pages: DataFrame) -> DataFrame:
     known = F.when(F.col("path").rlike(r">(article|main)\b"), ARTICLE_PAGES).otherwise(CONTENT_PAGES)
     varied = F.greatest("texts", F.when(F.col("total") > 1, F.col("layout")))
     return texts.join(layouts, ["host", "path"], "left").select(
-        "host", "path", (F.when(F.col("path").rlike(FRAME), FRAME_WEIGHT).otherwise(1.0)
-                         * (varied * F.col("total") + known) / (F.col("total") + known))
+        "host", "path", ((varied * F.col("total") + known) / (F.col("total") + known))
         .alias("importance"))
 
 
+def elements_around(path: str) -> Iterator[str]:
+    """The path itself and those of all elements around it, from the inside out."""
+    while path:
+        yield path
+        path = path.rpartition(">")[0]
+
+
+def frames_page(path: str) -> bool:
+    """Whether the name of an element says that it frames a page; headers of articles do not."""
+    outer, _, name = path.rpartition(">")
+    return bool(FRAME.search(name) or re.match(r"header\b", name)
+                and "article" not in outer and "main" not in outer)
+
+
+def framing_elements(blocks: list[tuple[str, str]]) -> set[str]:
+    """Paths of the elements that frame a page with these blocks.
+
+    An element that holds the article is none, whatever its name.  The article is the longest
+    one in the fewest framing elements; without any, whatever holds most of the text counts.
+    """
+    length: Counter = Counter()
+    for path, text in blocks:
+        for element in elements_around(path):
+            length[element] += len(text)
+    named = {path for path in length if frames_page(path)}
+    if not named:
+        return named
+    articles = [path for path in length if ARTICLE.match(path.rpartition(">")[2])]
+    if articles:
+        article = min(articles, key=lambda path: (
+            sum(element in named for element in elements_around(path)), -length[path], path))
+        return named - set(elements_around(article))
+    total = sum(len(text) for _, text in blocks)
+    return {path for path in named if 2 * length[path] <= total}
+
+
 def main_text(html: str | None, cut: set[str]) -> str:
-    """The text of a page without the branches that begin at the paths ``cut``."""
-    def stays(path: str) -> bool:
-        while path:
-            if path in cut:
-                return False
-            path = path.rpartition(">")[0]
-        return True
-    return "\n".join(text for path, text in page_blocks(html)[0] if stays(path))
+    """The text of a page without the branches that begin at the paths ``cut`` and its frame."""
+    def without(gone: set[str], blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        return [(path, text) for path, text in blocks if gone.isdisjoint(elements_around(path))]
+    blocks = without(cut, page_blocks(html)[0])
+    return "\n".join(text for _, text in without(framing_elements(blocks), blocks))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def test_repeated_and_framing_parts_are_cut(spark):
     assert html_tree.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_names_of_elements_around_the_article_do_not_empty_a_page(spark):
+    frames = ["<body class='sidebar-right'>{}</body>", "<div class='header-fixed'>{}</div>",
+              "<form id=f>{}</form>"]
+    inner = ["<article><p>Story {0} begins</article><div class=comments>me {0}, at length!</div>",
+             "<p>Story {0} begins</p><div class=comments>me {0}!</div>"]
+    rows = [(n, f"http://s{n % 6}.example/", frames[n % 3].format(inner[n % 2].format(n)))
+            for n in range(60)]
+    got = html_tree.extract_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in got} == {n: f"Story {n} begins" for n in range(60)}
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     rules = [("allow", "org", "/"), ("block", "bad.org", "/x/"), ("allow", "ok.bad.org", "/x/")]
     urls = ["http://a.org/p", "http://BAD.org/x/1", "http://ok.bad.org/x/2", "http://notbad.org/x/",
