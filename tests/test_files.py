@@ -102,6 +102,12 @@ def test_ingest_once_loads_and_archives_each_file_once(spark, tmp_path):
                    ("landing/events/e2.jsonl", "events", 2),
                    ("landing/users/u1.csv", "users", 1)]
     assert not os.path.exists(landing / "users" / "u1.csv")
+    assert not [name for _, _, names in os.walk(landing) for name in names]
+    assert sorted(name for _, _, names in os.walk(archive) for name in names
+                  if not name.endswith(".crc")) == ["e1.jsonl", "e2.jsonl", "u1.csv"]
+    counts = {kind: arrivals.read_batches(spark, f"{staging}/{kind}").count()
+              for kind in ("users", "videos", "events")}
+    assert counts == {"users": 2, "videos": 0, "events": 4}
 
 
 def test_numbered_lines_across_many_splits(spark, tmp_path):
