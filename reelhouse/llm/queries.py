@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import (decontamination, exact_dedup, html_tree, line_dedup, mixing, sharding,
-                           simhash_dedup, toxicity, url_filter, warc)
+from reelhouse.llm import (bwt_dedup, decontamination, exact_dedup, filter_audit, html_tree,
+                           line_dedup, mixing, sharding, simhash_dedup, toxicity, url_filter, warc)
 from reelhouse.session import new_path, table_path
 from reelhouse.sources.tables import read_table
 
@@ -74,3 +74,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_path(spark, "warc")
     manifest = warc.write_warc(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_warc(manifest, folder).drop("url", "html")
+
+
+def filter_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(filter_audit.failure_masks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")))
+
+
+def bytes_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier bytes, and a digest of what is left."""
+    docs = bwt_dedup.drop_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    length = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return docs.select("doc_id", length.alias("n_bytes"),
+                       (length - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
