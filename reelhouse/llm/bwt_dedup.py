@@ -280,13 +280,13 @@ def repeated_ranges(docs: DataFrame, most_strings: int = MOST_STRINGS) -> DataFr
 
     Documents are ordered by doc_id, those without one first.  Ranges may overlap.
     """
-    named = docs.select("doc_id", F.xxhash64("text").alias("hash"),
+    named = docs.select("doc_id", F.hash("text").alias("hash"),
                         F.col("text").cast("binary").alias("data"))
     strings = written(named.mapInPandas(
-        _anchored, "doc_id long, hash long, anchor long, start int, windows int, again boolean"),
+        _anchored, "doc_id long, hash int, anchor long, start int, windows int, again boolean"),
         "anchors")
-    often = (strings.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-             .where("n > 1 or again").select("anchor"))
+    often = (strings.groupBy("anchor").agg(F.sum(1 + F.col("again").cast("int")).alias("n"))
+             .where("n > 1").select("anchor"))
     shared = written(strings.join(often, "anchor").distinct(), "shared-anchors")
     texts = named.withColumnsRenamed({"doc_id": "_doc_id", "hash": "_hash"})
     same = (F.col("hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
@@ -304,7 +304,7 @@ def repeated_ranges(docs: DataFrame, most_strings: int = MOST_STRINGS) -> DataFr
 
     merged = (different.join(crowded, "anchor", "left_anti").repartition("anchor")
               .sortWithinPartitions("anchor", *PLACE)
-              .mapInPandas(_merged, "doc_id long, hash long, start int, end int"))
+              .mapInPandas(_merged, "doc_id long, hash int, start int, end int"))
     return (merged.union(_without(shared, different))
             .union(_without(single, _different(single))))
 
@@ -340,7 +340,7 @@ def drop_repeated_bytes(docs: DataFrame, most_strings: int = MOST_STRINGS) -> Da
     spans = written(_spans(repeated_ranges(docs, most_strings)), "repeated-spans").select(
         F.col("doc_id").alias("__doc_id"), F.col("hash").alias("__hash"),
         F.col("removed").alias("__removed"))
-    same = ((F.xxhash64(docs["text"]) == F.col("__hash"))
+    same = ((F.hash(docs["text"]) == F.col("__hash"))
             & docs["doc_id"].eqNullSafe(F.col("__doc_id")))
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     # Whole texts do not pass through Python.
