@@ -274,6 +274,13 @@ SELECT DISTINCT * FROM (
 UNION ALL
 SELECT {_USER_COLS} FROM d, last WHERE d.id IS NULL AND d.delivery = last.last"""
 
+user_refresh_differences = f"""
+WITH applied AS ({apply_user_deliveries}),
+snapshot AS (WITH {_UF} SELECT {_USER_COLS} FROM uf WHERE standard_ok)
+SELECT *, 'added' FROM (FROM applied EXCEPT FROM snapshot)
+UNION ALL
+SELECT *, 'removed' FROM (FROM snapshot EXCEPT FROM applied)"""
+
 user_categories = """
 SELECT id, (generate_subscripts(parts, 1))::INTEGER AS position, unnest(parts) AS category
 FROM (SELECT id, string_split(categories, ';') AS parts FROM users
@@ -399,6 +406,16 @@ scd2_apply_batches = (
     + "), d3 AS (" + _apply_batch("d2", 3) + "), d4 AS (" + _apply_batch("d3", 4)
     + ") SELECT * FROM d4")
 
+# Compares the whole dimension before and after each batch.
+user_dimension_changes = scd2_apply_batches.removesuffix("SELECT * FROM d4") + " UNION ALL ".join(
+    f"""SELECT {batch} AS batch, key, new.id,
+       CASE WHEN old.key IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       old.effective_end AS old_end, new.effective_end AS new_end
+FROM {after} new LEFT JOIN {before} old USING (key)
+WHERE old.effective_end IS DISTINCT FROM new.effective_end"""
+    for batch, before, after in ((1, "dim_users", "d1"), (2, "d1", "d2"), (3, "d2", "d3"),
+                                 (4, "d3", "d4")))
+
 users_as_of = """
 SELECT * FROM dim_users
 WHERE effective_start <= TIMESTAMP '2024-04-01 00:00:00'

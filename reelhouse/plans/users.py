@@ -17,7 +17,8 @@ from reelhouse.functions.rules import (
 from reelhouse.functions.lines import file_kind, strip_cr
 from reelhouse.functions.scalars import format_delimited
 from reelhouse.operators.tables import (
-    delete_where, full_outer_prefer_right, union_distinct, upsert_by_key, upsert_in_order,
+    delete_where, except_distinct, full_outer_prefer_right, union_distinct, upsert_by_key,
+    upsert_in_order,
 )
 from reelhouse.schemas import USER_COLUMNS
 from reelhouse.session import new_path
@@ -131,6 +132,14 @@ def apply_user_deliveries(spark: SparkSession, users: DataFrame, deltas: DataFra
     return current
 
 
+def user_refresh_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whole rows found in one of two user tables only: ``added`` or ``removed``, each once."""
+    added = except_distinct(user_columns(after), user_columns(before))
+    removed = except_distinct(user_columns(before), user_columns(after))
+    return added.withColumn("change", F.lit("added")).unionByName(
+        removed.withColumn("change", F.lit("removed")))
+
+
 def user_categories(users: DataFrame) -> DataFrame:
     """One row per user and interest token with its 1-based position; empty tokens kept."""
     return users.where(F.col("categories").isNotNull()).select(
@@ -247,6 +256,14 @@ def run_apply_user_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
     return apply_user_deliveries(spark, users, deltas, codes, new_path(spark, "user-deliveries"))
 
 
+def run_user_refresh_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all deliveries together changed in the valid user table."""
+    users, deltas, codes = _tables(spark, tables_dir, "users", "user_deltas", "country_codes")
+    after = apply_user_deliveries(spark, users, deltas, codes, new_path(spark, "user-deliveries"),
+                                  every_step=False)
+    return user_refresh_differences(split_users(users, codes, "standard")[0], after)
+
+
 def run_user_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_categories(*_tables(spark, tables_dir, "users"))
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["users", "user_deltas", "user_changes", "dim_users", "videos", "video_events",
-          "landing_lines", "country_codes"]
+          "landing_lines", "country_codes", "event_arrivals"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
