@@ -16,12 +16,14 @@ from reelhouse.schemas import EVENT_COLUMNS
 def parse_object(text: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` stops after the first value.  Between brackets, the line must therefore
-    be the only element of an array, and it must end with '}' but for white space.
+    ``try_parse_json`` stops after the first value, so text could follow unseen.  The line must
+    therefore be the only element of an array and also the value of a field, since what closes one
+    early breaks the other, and it must end with '}' but for white space.
     """
     array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     v = F.try_variant_get(array, "$[0]", "variant")
-    single = (F.try_variant_get(array, "$[1]", "variant").isNull()
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = (field.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
               & text.rlike(r"\}[ \t\r\n]*\z"))
     return F.when(single & F.schema_of_variant(v).startswith("OBJECT"), v)
 

@@ -8,7 +8,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from reelhouse.functions.json_lines import parse_object
 from reelhouse.plans import events as E
 
 from compare import multiset
@@ -87,6 +89,16 @@ def test_strict_lines_match_python(spark, request, which):
     assert got == want, (list((want - got).items())[:3], list((got - want).items())[:3])
 
 
+def test_only_lines_of_one_object_are_events(spark):
+    lines = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, "{}": True, '{"a":1}] }': False,
+             '{"a":1}],{"b":2}': False, '{"a":1}] junk {"x":1}': False, '{"a":1}{"b":2}': False,
+             '{"a":1},{"b":2}': False, '{"a":1}}': False, '{"a":1},"b":{"c":2}': False,
+             '{"a":1}} junk {"x":1}': False, "[1]": False, "5": False, "": False, '{"a"': False}
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = rows.select("line", parse_object(F.col("line")).isNotNull()).collect()
+    assert dict(map(tuple, got)) == lines
+
+
 @pytest.mark.parametrize("name", ["event_line_shapes", "validate_event_lines_strict"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_line_jobs_match_duckdb_json(spark, request, which, name):
