@@ -34,7 +34,7 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"]:
             # Bytes are lower-cased in A-Z only.
             found.update(RUN.findall((text or "").encode().lower().decode()))
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+        yield pd.DataFrame(list(found.items()), columns=["word", "n"])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
