@@ -74,14 +74,15 @@ def least_ahead(values: np.ndarray, reach: int) -> np.ndarray:
 def anchored_strings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Text number, start, windows, anchor of the strings that hold all windows of ``texts``.
 
-    Last comes whether the anchor stands in the string again, so that it may repeat itself.
+    Then follow a hash of the whole string, and whether its anchor stands in it again, so that it
+    may repeat itself.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes) - sizes
     counts = np.maximum(sizes - WIDTH + 1, 0)
     if not counts.any():
-        return (np.empty(0, np.int64),) * 5
+        return (np.empty(0, np.int64),) * 6
     hashes = rolling_hashes(data, ANCHOR_BYTES)
     anchors = least_ahead(hashes, RUN)
     text = np.repeat(np.arange(len(texts)), counts)
@@ -95,7 +96,15 @@ def anchored_strings(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     windows = np.diff(np.r_[first, len(new)])
     passed = ~new & np.r_[False, (hashes[place] == anchor)[:-1]]
     again = np.logical_or.reduceat(passed, first)
-    return text[first], at[first], windows, anchor[first].view(np.int64), again
+    # Three pieces from either end cover a string of up to six of them.
+    content = windows.astype(np.uint64)
+    for piece in range(3):
+        for at_piece in (place[first] + piece * ANCHOR_BYTES,
+                         place[first] + windows + WIDTH - 1 - (piece + 1) * ANCHOR_BYTES):
+            content = (content ^ hashes[at_piece]) * ODD
+            content ^= content >> np.uint64(31)
+    return (text[first], at[first], windows, anchor[first].view(np.int64), content.view(np.int64),
+            again)
 
 
 def _blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -119,12 +128,12 @@ def _blocks(texts: pd.Series) -> Iterator[tuple[list[int], list[int], list[bytes
 def _anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for rows, offsets, parts in _blocks(batch["data"]):
-            text, at, windows, anchor, again = anchored_strings(parts)
+            text, at, windows, anchor, content, again = anchored_strings(parts)
             row = np.array(rows)[text]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].to_numpy()[row], "hash": batch["hash"].to_numpy()[row],
                 "anchor": anchor, "start": at + np.array(offsets)[text], "windows": windows,
-                "again": again})
+                "content": content, "again": again})
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -207,8 +216,6 @@ def _places(interleave: np.ndarray) -> np.ndarray:
 
 def repeated_windows(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """String, first and last start of the runs of windows that an earlier one equals."""
-    if not strings:
-        return (np.empty(0, np.int64),) * 3
     suffixes = Suffixes(strings)
     limits = np.cumsum([len(s) - PIECE + 1 for s in strings])
     shards = np.flatnonzero(np.diff(limits // SHARD_BYTES, append=-1))
@@ -226,10 +233,6 @@ def repeated_windows(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.n
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ranges of bytes that repeat earlier ones, from strings sorted by anchor and place."""
     def ranges(rows: pd.DataFrame) -> pd.DataFrame:
-        anchor = rows["anchor"].to_numpy()
-        alike = anchor[1:] == anchor[:-1]
-        # A string alone under its anchor has nothing to equal but itself.
-        rows = rows[np.r_[False, alike] | np.r_[alike, False] | rows["again"].to_numpy()]
         string, first, last = repeated_windows(list(rows["string"]))
         start = rows["start"].to_numpy()[string]
         return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[string],
@@ -261,9 +264,10 @@ PLACE = ["doc_id", "hash", "start"]
 
 def _different(strings: DataFrame) -> DataFrame:
     """Each different string of an anchor once, at its earliest place."""
-    return (strings.groupBy("anchor", "string")
-            .agg(F.min(F.struct(*PLACE)).alias("place"), F.max("again").alias("again"))
-            .select("anchor", "string", "place.*", "again"))
+    return (strings.groupBy("anchor", "content")
+            .agg(F.min(F.struct(*PLACE)).alias("place"), F.first("windows").alias("windows"),
+                 F.max("again").alias("again"))
+            .select("anchor", "place.*", "windows", "again"))
 
 
 def _without(strings: DataFrame, earliest: DataFrame) -> DataFrame:
@@ -283,26 +287,30 @@ def repeated_ranges(docs: DataFrame, most_strings: int = MOST_STRINGS) -> DataFr
     named = docs.select("doc_id", F.hash("text").alias("hash"),
                         F.col("text").cast("binary").alias("data"))
     strings = written(named.mapInPandas(
-        _anchored, "doc_id long, hash int, anchor long, start int, windows int, again boolean"),
-        "anchors")
+        _anchored, "doc_id long, hash int, anchor long, start int, windows int, content long, "
+                   "again boolean"), "anchors")
     often = (strings.groupBy("anchor").agg(F.sum(1 + F.col("again").cast("int")).alias("n"))
              .where("n > 1").select("anchor"))
     shared = written(strings.join(often, "anchor").distinct(), "shared-anchors")
+    different = written(_different(shared), "different-strings")
+
+    # Only strings that could equal a part of another one, or of themselves, need their bytes.
+    rivals = (different.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+              .where("n > 1 or again").select("anchor", "n"))
     texts = named.withColumnsRenamed({"doc_id": "_doc_id", "hash": "_hash"})
     same = (F.col("hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
     string = F.substring("data", F.col("start") + 1, F.col("windows") + WIDTH - 1)
-    different = written(_different(shared.join(texts, same).select(
-        "anchor", string.alias("string"), *PLACE, "again")), "different-strings")
+    compared = written(different.join(rivals, "anchor").join(texts, same).select(
+        "anchor", "n", *PLACE, string.alias("string")), "compared-strings")
 
-    crowded = written(different.groupBy("anchor").agg(F.count("*").alias("n"))
-                      .where(F.col("n") > most_strings).select("anchor"), "crowded-anchors")
     at = F.explode(F.sequence(F.lit(0), F.length("string") - WIDTH))
-    single = (different.join(crowded, "anchor").withColumn("at", at).select(
+    window = F.substring("string", F.col("at") + 1, F.lit(WIDTH))
+    single = compared.where(F.col("n") > most_strings).withColumn("at", at).select(
         "doc_id", "hash", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("windows"),
-        F.lit(False).alias("again"), F.substring("string", F.col("at") + 1, F.lit(WIDTH)).alias("string"))
-        .withColumn("anchor", F.xxhash64("string")))
+        F.lit(False).alias("again"), F.xxhash64(window).alias("anchor"),
+        F.xxhash64(F.lit(1), window).alias("content"))
 
-    merged = (different.join(crowded, "anchor", "left_anti").repartition("anchor")
+    merged = (compared.where(F.col("n") <= most_strings).repartition("anchor")
               .sortWithinPartitions("anchor", *PLACE)
               .mapInPandas(_merged, "doc_id long, hash int, start int, end int"))
     return (merged.union(_without(shared, different))
