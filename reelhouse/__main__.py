@@ -12,10 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelhouse.plans import analytics, events, history, model, users, videos, warehouse
+from reelhouse.plans import (analytics, deliveries, events, history, late_events,
+                             likes_by_country, model, recommendations, users, videos, warehouse)
 from reelhouse.session import build_session
 
-MODULES = [analytics, users, videos, events, history, warehouse, model]
+MODULES = [analytics, recommendations, likes_by_country, late_events, users, videos, events,
+           history, warehouse, deliveries, model]
 
 
 def jobs() -> dict:
