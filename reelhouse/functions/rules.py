@@ -167,9 +167,3 @@ def _all_present(cols: list[str]) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
-
-
-def split_valid_rejected(df: DataFrame, ok: str | Column) -> tuple[DataFrame, DataFrame]:
-    """Rows that pass (``ok`` TRUE) and the rest; NULL counts as failing.  No shuffle."""
-    okc = flag(_col(ok))
-    return df.where(okc), df.where(~okc)

@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Concatenate by column name; columns missing on one side become NULL."""
-    return a.unionByName(b, allowMissingColumns=True)
-
-
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Concatenate and drop exact copies (NULL equals NULL).  Not an upsert."""
     return a.unionByName(b).distinct()
@@ -38,10 +33,6 @@ def except_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.join(keys, null_safe_match(a, keys, a.columns), "left_anti")
 
 
-
-
-
-
 def upsert_by_key(base: DataFrame, delta: DataFrame, key: str = "id") -> DataFrame:
     """Whole-row upsert: each delta row replaces every base row with its key.
 

@@ -25,8 +25,6 @@ USER_SCHEMA = T.StructType([
     T.StructField("categories", T.StringType()),
 ])
 
-USER_STRING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in USER_COLUMNS])
-
 VIDEO_STRING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in VIDEO_COLUMNS])
 
 EVENT_SCHEMA = T.StructType([

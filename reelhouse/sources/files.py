@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
 
 
 def read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -28,22 +25,6 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str], sampling_ratio
         .option("samplingRatio", sampling_ratio).csv(path)
 
 
-def read_csv_declared(spark: SparkSession, path: str | list[str], schema: T.StructType,
-                      corrupt_column: str | None = None) -> DataFrame:
-    """Header CSV under a declared schema.  The header must name the declared columns.
-
-    With ``corrupt_column`` set, lines that do not fit the schema keep their raw text there
-    instead of failing the read.
-    """
-    reader = spark.read.option("header", True).option("enforceSchema", False)
-    if corrupt_column:
-        schema = T.StructType(list(schema.fields) + [T.StructField(corrupt_column,
-                                                                   T.StringType())])
-        reader = reader.option("mode", "PERMISSIVE") \
-            .option("columnNameOfCorruptRecord", corrupt_column)
-    return reader.schema(schema).csv(path)
-
-
 def read_jsonl_inferred(spark: SparkSession, path: str | list[str], sampling_ratio: float = 1.0
                         ) -> DataFrame:
     """JSON Lines with the schema taken from the union of keys seen (``sampling_ratio`` as
@@ -51,11 +32,6 @@ def read_jsonl_inferred(spark: SparkSession, path: str | list[str], sampling_rat
     return spark.read.option("samplingRatio", sampling_ratio).json(path)
 
 
-def read_jsonl_declared(spark: SparkSession, path: str | list[str], schema: T.StructType
-                        ) -> DataFrame:
-    return spark.read.schema(schema).json(path)
-
-
 def number_split_lines(lines: DataFrame) -> DataFrame:
     """Number lines read by splits: ``(file, split, pos, line)`` to ``(file, line_no, line)``.
 
@@ -106,9 +82,3 @@ def stage_replace(df: DataFrame, table: str) -> DataFrame:
     table (earlier loads stay as older versions; nothing is deleted).  Returns it, read back."""
     from reelhouse.sources.versions import write_version
     return write_version(df, table)
-
-
-def table_append(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Append ``df`` to the table at ``path``, matched to its columns by position."""
-    df.select(*[F.col(df.columns[i]).alias(c) for i, c in enumerate(columns)]) \
-        .write.mode("append").parquet(path)
