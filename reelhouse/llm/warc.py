@@ -1,14 +1,15 @@
 """Write pages as WARC files that come out the same in every run, and read them back.
 
-Pages are ordered by page_id and cut into ranges of about equal size.  The task that has a range
-writes it into files of limited compressed size, under temporary names, and renames each file
+Pages are ordered by page_id and cut into ranges of about equal size.  Each range has a task of its
+own, which writes it into files of limited compressed size, under temporary names, and renames each file
 when it is complete.  A manifest, written last, lists the finished files; readers open only
-those, so what a failed attempt leaves behind is never read.
+those, so what a failed attempt leaves behind is never read.  Reading takes a task per range too.
 """
 
 from __future__ import annotations
 
 import gzip
+import re
 import uuid
 from base64 import b32decode, b32encode
 from collections.abc import Iterator
@@ -24,43 +25,54 @@ from reelhouse.llm.storage import written
 
 FILE_BYTES = 16 << 20
 RANGE_BYTES = 64 << 20
-#: Beyond this number ranges become larger instead, so their limits stay a short list.
-MOST_RANGES = 10_000
 ROWS_PER_PART = 100_000
 LEAST_REVISIT_BYTES = 1000
-DATE = "2024-01-01T00:00:00Z"
+#: What the format demands as a date where nobody knows when a page was fetched.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-MANIFEST = "file string, first_page long, records long, bytes long"
+MANIFEST = "range int, file string, first_page long, records long, bytes long"
+
+
+def store_address(folder: str) -> str:
+    """``folder`` as Arrow names it: Spark also writes file:/x for file:///x and s3a: for s3:."""
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/(?!/)", "file:///", folder))
+
+
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``folder``, and the folder's path there."""
+    return fs.FileSystem.from_uri(store_address(folder))
 
 
 def range_starts(sizes: DataFrame) -> list[int]:
     """The smallest page_id of every range but the first, from page_id and size.
 
     The running size decides, not how the rows happen to be distributed: the same pages always
-    give the same ranges.
+    give the same ranges.  The list takes 8 bytes for each ``RANGE_BYTES`` of pages, 12 MB for 100 TB.
     """
-    rows, total = sizes.agg(F.count("*"), F.sum("size")).first()
-    per_range = max(RANGE_BYTES, -(-(total or 0) // MOST_RANGES))
-    parts = written(sizes.repartitionByRange(rows // ROWS_PER_PART + 1, "page_id")
+    parts = written(sizes.repartitionByRange(sizes.count() // ROWS_PER_PART + 1, "page_id")
                     .withColumn("part", F.spark_partition_id()), "page-sizes")
     before = F.sum("of_part").over(Window.orderBy("part")) - F.col("of_part")
     starts = (parts.groupBy("part").agg(F.sum("size").alias("of_part"))
               .select("part", before.alias("start")))
     upto = F.col("start") + F.sum("size").over(Window.partitionBy("part").orderBy("page_id"))
-    firsts = (parts.join(starts, "part").withColumn("range", F.floor(upto / per_range))
+    firsts = (parts.join(starts, "part").withColumn("range", F.floor(upto / RANGE_BYTES))
               .where("page_id is not null").groupBy("range").agg(F.min("page_id").alias("first")))
     return sorted(r["first"] for r in firsts.where("range > 0").collect())
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A response record, or a revisit, which names another page and leaves the payload out."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
+           copy: int = 0, date: str = UNKNOWN_DATE) -> bytes:
+    """A response record, or a revisit, which names another page and leaves the payload out.
+
+    ``copy`` tells records of the same page_id apart.
+    """
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
-        "WARC-Date": DATE,
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}{f':{copy}' if copy else ''}>",
+        "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "about:blank").split()),
         "WARC-Payload-Digest": "sha1:" + b32encode(sha1(payload).digest()).decode(),
         "WARC-Block-Digest": "sha1:" + b32encode(sha1(block).digest()).decode(),
@@ -77,8 +89,15 @@ class RollingFiles:
     """Files of one range: a new one begins when the current one reaches ``FILE_BYTES``."""
 
     def __init__(self, folder: str, number: int):
-        self.store, self.folder = fs.FileSystem.from_uri(folder)
+        self.store, self.folder = open_store(folder)
         self.number, self.file, self.done = number, None, []
+        self.last, self.copy = None, 0
+
+    def copies_before(self, page_id: int | None) -> int:
+        """How many records of this page_id came right before; those of a page are neighbours."""
+        self.copy = self.copy + 1 if self.last == (page_id,) else 0
+        self.last = (page_id,)
+        return self.copy
 
     def add(self, page_id: int | None, content: bytes) -> None:
         if self.file is None:
@@ -96,7 +115,7 @@ class RollingFiles:
             size = self.file.tell()
             self.file.close()
             self.store.move(self.temporary, f"{self.folder}/{self.name}")
-            self.done.append((self.name, self.first, self.records, size))
+            self.done.append((self.number, self.name, self.first, self.records, size))
             self.file = None
 
 
@@ -114,23 +133,24 @@ def with_revisits(pages: DataFrame) -> DataFrame:
         "page_id", "url", F.col("html"), again.alias("refers_to"))
 
 
-def write_warc(pages: DataFrame, folder: str) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) in ``folder`` and return the manifest.
 
     Null html is an empty payload.  Of pages with equal html of at least 1000 bytes, the one
     with the largest page_id holds it and the others revisit that one.  Pages without page_id
-    come first.  Rows that repeat a page_id are all written.
+    come first.  Rows that repeat a page_id are all written, as records with ids of their own.
+    ``date`` is when the pages were fetched.
     """
     starts = range_starts(pages.select("page_id", (F.coalesce(F.octet_length("html"), F.lit(0))
                                                    + 500).cast("long").alias("size")))
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = open_store(folder)
     store.create_dir(path)
+    limits = pages.sparkSession.sparkContext.broadcast(np.array(starts, np.int64))
 
     @F.pandas_udf("int")
     def range_of(ids: pd.Series) -> pd.Series:
-        known = ids.isna().to_numpy()
-        return pd.Series(np.where(known, 0, np.searchsorted(
-            np.array(starts, np.int64), ids.fillna(0).to_numpy(np.int64), "right")))
+        return pd.Series(np.where(ids.isna(), 0, np.searchsorted(
+            limits.value, ids.fillna(0).to_numpy(np.int64), "right")))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files = None
@@ -141,18 +161,19 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
                         yield finished(files)
                     files = RollingFiles(folder, number)
                 page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
-                files.add(page_id, record(page_id, url, html.encode(), refers_to))
+                files.add(page_id, record(page_id, url, html.encode(), refers_to,
+                                          files.copies_before(page_id), date))
         if files:
             yield finished(files)
 
     def finished(files: RollingFiles) -> pd.DataFrame:
         files.close()
-        rows = pd.DataFrame(files.done, columns=["file", "first_page", "records", "bytes"])
+        rows = pd.DataFrame(files.done, columns=["range", "file", "first_page", "records", "bytes"])
         return rows.astype({"first_page": "Int64"})
     rows = with_revisits(pages).select(range_of("page_id").alias("range"), "page_id", "url", "html",
                                        F.col("refers_to").cast("string").alias("refers_to"))
-    manifest = (rows.repartition(len(starts) + 1, "range")
-                .sortWithinPartitions("range", "page_id", "url", "html").mapInPandas(write, MANIFEST))
+    manifest = (rows.repartitionById(len(starts) + 1, F.col("range"))
+                .sortWithinPartitions("page_id", "url", "html").mapInPandas(write, MANIFEST))
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
@@ -176,11 +197,11 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
     for revisits as their headers give them; for responses they are taken from the payload.
     """
     def page(uri: str) -> int | None:
-        number = uri.strip("<>").rpartition(":")[2]
+        number = uri.strip("<>").split(":")[2]
         return int(number) if number else None
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         for name in (name for batch in batches for name in batch["file"]):
             rows, held = [], 0
             with store.open_input_stream(f"{path}/{name}", compression=None) as raw:
@@ -205,4 +226,6 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
         return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
     columns = ("page_id long, url string, payload_bytes long, payload_digest string, "
                "record_type string, refers_to long, html string")
-    return manifest.select("file").repartition("file").mapInPandas(read, columns)
+    ranges = (manifest.agg(F.max("range")).first()[0] or 0) + 1
+    return (manifest.repartitionById(ranges, F.col("range")).select("file")
+            .mapInPandas(read, columns))

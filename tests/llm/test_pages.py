@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from reelhouse.llm import html_tree, url_filter, warc
 from reelhouse.session import new_path
 
@@ -74,3 +77,34 @@ def test_archives_round_trip_and_come_out_the_same_twice(spark, monkeypatch):
             len(payload), hashlib.sha1(payload).hexdigest())
         assert got[n].refers_to == (102 if n in (100, 101) else None)
         assert got[n].html == (None if n in (100, 101) else (text or ""))
+
+
+def test_every_range_has_a_writing_and_a_reading_task(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 20_000)
+    pages = spark.createDataFrame([(n, f"http://h/{n}", "x" * 4000 + str(n)) for n in range(200)], PAGES)
+    folder = new_path(spark, "warc")
+    manifest = warc.write_warc(pages, f"file:{folder}")
+    ranges = {r.range for r in manifest.collect()}
+    assert len(ranges) > 40
+    # Each writing task leaves one part of the manifest.
+    assert manifest.select("range", F.input_file_name().alias("part")).distinct().groupBy(
+        "part").count().where("count > 1").count() == 0
+    tasks = warc.read_warc(manifest, folder).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == len(ranges) and sum(r["count"] for r in tasks) == 200
+
+
+def test_rows_that_repeat_a_page_get_records_of_their_own(spark):
+    rows = [(7, "u", "a"), (7, "u", "b"), (7, "u", "b"), (None, None, None), (None, "v", "c")]
+    folder = new_path(spark, "warc")
+    manifest = warc.write_warc(spark.createDataFrame(rows, PAGES), folder, "2020-02-02T00:00:00Z")
+    got = warc.read_warc(manifest, folder).collect()
+    assert sorted((r.page_id or 0, r.html) for r in got) == [(0, ""), (0, "c"), (7, "a"), (7, "b"), (7, "b")]
+    ids = [fields["WARC-Record-ID"] for row in manifest.collect()
+           for fields, _ in warc.read_records(gzip.open(f"{folder}/{row.file}"))]
+    assert len(set(ids)) == len(rows)
+
+
+def test_addresses_that_spark_takes_are_understood():
+    assert warc.store_address("s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.open_store("file:/data/pages")[1] == "/data/pages"
+    assert warc.open_store("/data/pages")[1] == "/data/pages"
