@@ -20,10 +20,26 @@ ROWS_PER_BUCKET = 100_000
 CELLS_PER_SHARD = 256
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders strings by their first six bytes (null: -1)."""
-    prefix = F.rpad(F.hex(F.encode(F.substring(column, 1, 6), "UTF-8")), 12, "0")
-    return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(-1.0))
+def nulls_first(column: Column) -> Column:
+    """Strings in the same order as ``column``, with a string before all others for null."""
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
+
+
+def with_ranks(items: DataFrame, name: str) -> DataFrame:
+    """``items`` with the strings of column ``name`` replaced by their places in sorted order.
+
+    Equal strings share a place.  Each task sorts a range of the different strings and begins
+    where the ranges before it end.
+    """
+    values = written(items.select(name).distinct(), "rank-values")
+    parts = written(values.repartitionByRange(values.count() // ROWS_PER_BUCKET + 1, name)
+                    .withColumn("__part", F.spark_partition_id()), "rank-parts")
+    ends = F.sum("count").over(Window.orderBy("__part"))
+    starts = parts.groupBy("__part").count().select("__part", (ends - F.col("count")).alias("__start"))
+    within = F.row_number().over(Window.partitionBy("__part").orderBy(name))
+    ranks = parts.withColumn("__row", within).join(starts, "__part").select(
+        name, (F.col("__start") + F.col("__row")).cast("double").alias("__rank"))
+    return items.join(ranks, name).withColumn(name, F.col("__rank")).drop("__rank")
 
 
 def kd_leaves(items: DataFrame, dimensions: list[str], leaves: int) -> DataFrame:
@@ -128,7 +144,7 @@ def text_shards(docs: DataFrame, shards: int | None, target_bytes: int | None) -
     items = written(docs.select(
         _text_group().alias("key"), size.alias("weight"),
         F.round(F.log2(size.cast("double")) * 4).alias("length"),
-        text_rank(F.col("source")).alias("source"), text_rank(F.col("lang")).alias("lang"))
+        nulls_first(F.col("source")).alias("source"), nulls_first(F.col("lang")).alias("lang"))
         .groupBy("key").agg(F.sum("weight").alias("weight"),
                             *[F.min(d).alias(d) for d in dimensions]), "shard-items")
     total = items.agg(F.sum("weight")).first()[0] or 0
@@ -138,6 +154,9 @@ def text_shards(docs: DataFrame, shards: int | None, target_bytes: int | None) -
                     "shard-cell-items")
     cells = written(items.groupBy(F.col("cell").alias("key")).agg(
         F.sum("weight").alias("weight"), *[F.min(d).alias(d) for d in dimensions]), "shard-cells")
+    for name in ("source", "lang"):
+        cells = with_ranks(cells, name)
+    cells = written(cells, "shard-ranked-cells")
     leaves = kd_leaves(cells, dimensions, shards).withColumnRenamed("key", "cell")
     return items.join(leaves, "cell").select(F.col("key").alias("__group"),
                                              F.col("leaf").alias("shard"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -59,6 +60,51 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert all(len(found) == 1 for found in homes.values())
 
 
+def test_tree_cuts_equal_brute_force(spark):
+    drawn = random.Random(5)
+    xs, ys = drawn.sample(range(1000), 300), drawn.sample(range(3000), 300)
+    items = [(key, float(drawn.randint(1, 9)), float(x), float(y))
+             for key, (x, y) in enumerate(zip(xs, ys))]
+    spread = [max(xs) - min(xs), max(ys) - min(ys)]
+    expected = {}
+
+    def cut(rows, first, leaves):
+        if leaves == 1:
+            expected.update((row[0], first) for row in rows)
+            return
+        _, axis = max(((max(r[2 + d] for r in rows) - min(r[2 + d] for r in rows)) / spread[d], d)
+                      for d in (0, 1))
+        goal, before, sides = sum(r[1] for r in rows) * (leaves // 2) / leaves, 0.0, ([], [])
+        for row in sorted(rows, key=lambda r: r[2 + axis]):
+            sides[before + row[1] / 2 >= goal].append(row)
+            before += row[1]
+        cut(sides[0], first, leaves // 2)
+        cut(sides[1], first + leaves // 2, leaves - leaves // 2)
+    cut(items, 0, 7)
+    table = spark.createDataFrame(items, "key long, weight double, x double, y double")
+    got = {r.key: r.leaf for r in sharding.kd_leaves(table, ["x", "y"], 7).collect()}
+    assert got == expected
+
+
+def test_sources_with_a_long_common_beginning_are_told_apart(spark):
+    rows = [(n, prose(n), "en", f"https://site.example/source-{n % 4}", 0) for n in range(400)]
+    homes = defaultdict(set)
+    for r in sharding.shard_documents(spark.createDataFrame(rows, DOCS), 4).collect():
+        homes[r.source].add(r.shard)
+    # Nearly equal sources need not fill their shards exactly, so a neighbour may take a few.
+    assert all(len(found) <= 2 for found in homes.values())
+
+
+def test_places_in_sorted_order_span_all_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 10)
+    names = ["", "=", "=é", "=z"] + [f"=common/{n:03d}" for n in range(90)]
+    table = spark.createDataFrame([(n,) for n in names * 2], "name string")
+    got = sharding.with_ranks(table.withColumn("text", F.col("name")), "name").collect()
+    ordered = sorted(names, key=str.encode)
+    assert {(r.text, r.name) for r in got} == {(n, ordered.index(n) + 1.0) for n in names}
+    assert len(got) == 2 * len(names)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     texts = [prose(i, 300) for i in range(12)]
     texts += [t.replace(t.split()[40], "changed", 1) for t in texts for _ in (0,)] + ["", None, "a"]
