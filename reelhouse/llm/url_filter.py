@@ -2,7 +2,8 @@
 
 Two character models, one of URLs that a rule accepts and one of those it rejects, predict each
 character from up to three before it.  The longest context that was seen counts most and blends
-into shorter ones.  The difference of the two log-likelihoods per character decides.
+into shorter ones.  The difference of the two log-likelihoods per character decides.  Its
+threshold is set on URLs that the models have not seen, and others are kept aside to test both.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-_~?=&%#:@+"
 SYMBOLS = len(ALPHABET) + 2  # the start or end of a URL, and any other character
 ORDER = 3
 ALLOW, BLOCK = "allow", "block"
+#: Of the URLs that rules decide, a quarter sets the threshold, another is kept for tests.
+FOLDS, CALIBRATION, TEST = 4, 2, 3
 
 
 def url_host(url: Column) -> Column:
@@ -108,16 +111,20 @@ def log_ratio(models: dict[str, MarkovModel], symbols: str) -> float:
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Every URL of ``pages`` (page_id, url): page_id, host, path, rule, verdict and log_ratio.
 
-    The models learn from all URLs that a rule decides.  The threshold lies between the mean
-    ratios of accepted and rejected URLs; without examples of both kinds URLs are accepted.
+    The models learn from half of the URLs that a rule decides.  The threshold lies between the
+    mean ratios of accepted and rejected URLs in another quarter; without examples of both kinds
+    URLs are accepted.  Two more columns serve to test the models: learned is their own verdict
+    on every URL, and fold is ``TEST`` where neither they nor the threshold used the URL.  Equal
+    URLs, digits aside, share a fold.
     Null URLs and those without :// have an empty host and path and are judged by these.
     """
     url = pages.select("page_id", url_host(F.col("url")).alias("host"),
                        url_path(F.col("url")).alias("path"))
     urls = written(url.withColumn("best", best_rule(F.col("host"), F.col("path"), rules))
                    .select("page_id", "host", "path", "best.rule", "best.verdict",
-                           symbol_string(F.col("host"), F.col("path")).alias("symbols")), "urls")
-    judged = urls.where("verdict is not null")
+                           symbol_string(F.col("host"), F.col("path")).alias("symbols"))
+                   .withColumn("fold", F.pmod(F.xxhash64("symbols"), F.lit(FOLDS)).cast("int")), "urls")
+    judged = urls.where(F.col("verdict").isNotNull() & ~F.col("fold").isin(CALIBRATION, TEST))
     counts: dict[str, dict[str, int]] = {ALLOW: {}, BLOCK: {}}
     for row in gram_counts(judged).collect():
         counts[row["verdict"]][row["gram"]] = row["count"]
@@ -129,8 +136,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
         for symbols in batches:
             yield pd.Series([log_ratio(shared.value, s) for s in symbols], dtype=float)
     scored = written(urls.withColumn("log_ratio", ratio("symbols")).drop("symbols"), "url-ratios")
-    means = {r[0]: r[1] for r in scored.where("verdict is not null").groupBy("verdict")
+    means = {r[0]: r[1] for r in scored.where(F.col("verdict").isNotNull()
+                                              & (F.col("fold") == CALIBRATION)).groupBy("verdict")
              .agg(F.avg("log_ratio")).collect()}
     threshold = (means[ALLOW] + means[BLOCK]) / 2 if len(means) == 2 else float("-inf")
     learned = F.when(F.col("log_ratio") >= threshold, ALLOW).otherwise(BLOCK)
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    return scored.withColumns({"learned": learned, "verdict": F.coalesce("verdict", learned)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert got[1].verdict == "block" and got[4].verdict in ("allow", "block")
 
 
+def test_models_know_urls_that_they_have_not_seen(spark):
+    # Made-up sites: shops that a rule blocks and journals that one allows, each with its own words.
+    words = {"shop.example": ["sale", "cart", "deal", "coupon"], "news.example": ["world", "essay", "report"]}
+    drawn = random.Random(2)
+    urls = [f"http://{'www.' * (n % 2)}{host}/{'-'.join(drawn.choices(kinds, k=4))}"
+            for host, kinds in words.items() for n in range(300)]
+    pages = spark.createDataFrame([(n, url, None) for n, url in enumerate(urls)], PAGES)
+    judged = url_filter.judge_urls(pages, [("block", "shop.example", "/"), ("allow", "news.example", "/")])
+    unseen = judged.where(F.col("fold") == url_filter.TEST)
+    assert unseen.count() > 50 and unseen.where("learned <> verdict").count() == 0
+
+
 def test_markov_chances_add_up_to_one():
     import numpy as np
     model = url_filter.MarkovModel({"abab": 5, "babc": 2})
