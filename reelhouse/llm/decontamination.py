@@ -68,8 +68,13 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item for item, _ in items]
         self.words = [word_hashes(text) for _, text in items]
+        shortest = min(map(len, MASKS))
+        # Items too short for a mask are looked up whole.
+        whole = {len(words) for words in self.words if 0 < len(words) < shortest}
+        self.masks = [*MASKS, *("1" * length for length in sorted(whole))]
         found = [(hashes, np.full(len(hashes), n), np.arange(len(hashes)))
-                 for n, words in enumerate(self.words) for mask in MASKS
+                 for n, words in enumerate(self.words)
+                 for mask in (MASKS if len(words) >= shortest else ["1" * len(words)] if len(words) else [])
                  for hashes in [seeds(words, mask)]]
         found = found or [(np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int))]
         hashes, item, at = map(np.concatenate, zip(*found))
@@ -83,7 +88,7 @@ class Passages:
     def overlaps(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """Items found in a document: where, how many words agree, and how many were compared."""
         places = set()
-        for mask in MASKS:
+        for mask in self.masks:
             own = seeds(words, mask)
             at = np.flatnonzero(self.known[own & self.ending])
             first = np.searchsorted(self.hashes, own[at], "left")
@@ -109,9 +114,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, start (word of the document at which the overlap begins), agree
     and compared (words).  An overlap is a stretch of at least 12 words (or the whole item) of
     which four fifths agree; the one with the most agreeing words is reported.  Words are runs of letters,
-    digits and underscores; case does not matter.  Items shorter than the shortest mask, null
-    texts among them, cannot be told from common phrases and are never found.  Repeated rows
-    are reported repeatedly.
+    digits and underscores; case does not matter.  Items shorter than the shortest mask (nine words)
+    are found where all their words stand in a row, so an item that is a common phrase is found
+    often.  Items without words, null texts among them, are never found.  Repeated rows are
+    reported repeatedly.
     """
     found = None
     for items in _in_turns(benchmark):

@@ -178,6 +178,15 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {2, 3}
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = benchmark(spark, ["Name the five largest moons", "why", None, "", "a b c d e f g h"])
+    texts = ["so: name the FIVE largest moons!", "name the five larger moons", "x a b c d e f g h",
+             "a b c d e f g", "why", None]
+    found = decontamination.benchmark_overlaps(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.agree, r.compared) for r in found} == {
+        (0, 0, 1, 5, 5), (2, 4, 1, 8, 8), (4, 1, 0, 1, 1)}
+
+
 def test_parts_of_benchmark_items_are_found_wherever_they_stand(spark):
     item = prose(100, 50).split()
     other = prose(1, 200).split()
