@@ -2,10 +2,11 @@
 
 The pages of a site are laid over each other: elements with the same path from the root become
 one node of its tree.  What differs from page to page is content; menus, notices and the like
-repeat.  A node's importance is therefore the entropy of what stands in it, the texts or the
-layout of its children, whichever varies more.  Branches of low importance are cut from every
-page.  What remains is its text, without elements whose names say that they frame the page,
-for reader comments vary as much as articles do.
+repeat.  A node's importance is therefore the entropy of what stands in it, layout and texts
+together.  Texts that are links from end to end count as equal outside articles, because a menu
+stays one when its entries change.  Branches of low importance are cut from every page.  What
+remains is its text, without elements whose names say that they frame the page, for reader
+comments vary as much as articles do.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pandas as pd
@@ -28,12 +30,15 @@ LEAST_IMPORTANCE = 0.55
 #: against it, and what stands in an article for longer.
 CONTENT_PAGES, ARTICLE_PAGES = 5, 200
 ARTICLE = re.compile(r"(article|main)\b")
-#: Names of elements that frame a page, unless they hold its article.
-FRAME = re.compile(
-    r"^(head|nav|footer|aside|form|menu|dialog|button|select|textarea)\b"
-    r"|[.](ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer"
-    r"|header|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share"
-    r"|sidebar|social|sponsored|subscribe|widget)(?![a-z])")
+#: Elements that frame a page, unless they hold its article, by tag and by class or id.
+FRAME_TAG = re.compile(r"(head|nav|footer|aside|form|menu|dialog|button|select|textarea)\b")
+FRAME_CLASS = re.compile(
+    r"[.](WORDS)(?![a-z])|[-_](WORDS)(?=[.]|$)|[.][a-z]+nav(?![a-z])".replace(
+        "WORDS", "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer"
+        "|menu|modal|nav|navbar|newsletter|notice|popup|promo|related|replies|share|sidebar|social"
+        "|sponsored|subscribe|widget"))
+#: Headers of a site, as opposed to those of an article.
+HEADER = re.compile(r"header\b|.*[.]((site|page|top|main)[-_])?header(?![a-z])")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label "
                    "mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())
@@ -45,7 +50,7 @@ TOKEN = re.compile(
       | <(script|style|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>
       | <[a-z/!?][^>]*>?""", re.I | re.S | re.X)
-NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def element_name(tag: str, attributes: str) -> str:
@@ -55,41 +60,88 @@ def element_name(tag: str, attributes: str) -> str:
     return ".".join([tag, *parts])
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
-    """The blocks of text of a page with their paths, and the children of every element.
+@dataclass
+class Page:
+    """The elements of a page in the order in which they open, so parents come first.
+
+    Every element has its parent, its name, a hash of its path from the root, whether an article
+    holds it, and, once closed, a hash of all that stands in it.  Blocks of text name the element
+    that they stand in.  All of it grows with the length of the page, however deep it is nested.
+    """
+
+    parents: list[int] = field(default_factory=lambda: [-1])
+    names: list[str] = field(default_factory=lambda: [""])
+    paths: list[int] = field(default_factory=lambda: [0])
+    in_article: list[bool] = field(default_factory=lambda: [False])
+    contents: list[int] = field(default_factory=lambda: [0])
+    blocks: list[tuple[int, str]] = field(default_factory=list)
+
+    def add(self, parent: int, name: str) -> int:
+        self.parents.append(parent)
+        self.names.append(name)
+        self.paths.append(signed_hash(f"{self.paths[parent]}>{name}"))
+        self.in_article.append(self.in_article[parent] or bool(ARTICLE.match(self.names[parent])))
+        self.contents.append(0)
+        return len(self.names) - 1
+
+
+def signed_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def read_page(html: str | None, host: str = "") -> Page:
+    """The elements and texts of a page.
 
     Missing end tags are put in as browsers do: a new block ends an open paragraph, and an end
-    tag closes whatever is open inside its element.
+    tag closes whatever is open inside its element.  The site's own name, ``host``, is no
+    difference between it and its pages.
     """
     html = html or ""
-    blocks: list[tuple[str, str]] = []
-    layouts: list[tuple[str, str]] = []
-    # Open elements: tag, path and the names of their children so far.
-    stack: list[tuple[str, str, list[str]]] = [("", "", [])]
+    page = Page()
+    # Open elements: tag, number and what stood in them so far.
+    stack: list[tuple[str, int, list[str]]] = [("", 0, [])]
+    open_tags: Counter = Counter()
     text: list[str] = []
+    in_link, all_links = False, True
+
+    def add_text(piece: str) -> None:
+        nonlocal all_links
+        text.append(piece)
+        if all_links and not in_link and re.search(r"\w", unescape(piece)):
+            all_links = False
 
     def end_block() -> None:
+        nonlocal in_link, all_links
         words = " ".join(unescape("".join(text)).split())
         if words:
-            blocks.append((stack[-1][1], words))
+            _, element, inside = stack[-1]
+            page.blocks.append((element, words))
+            article = page.in_article[element] or ARTICLE.match(page.names[element])
+            inside.append("link" if all_links and not article
+                          else str(signed_hash(words.replace(host, "") if host else words)))
         text.clear()
+        in_link, all_links = False, True
 
     def close() -> None:
-        _, path, children = stack.pop()
-        layouts.append((path, " ".join(children)))
+        tag, element, inside = stack.pop()
+        open_tags[tag] -= 1
+        page.contents[element] = signed_hash(" ".join(inside))
+        stack[-1][2].append(f"{page.names[element]}:{page.contents[element]}")
 
     at = 0
     for token in TOKEN.finditer(html):
-        text.append(html[at:token.start()])
+        add_text(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br":
             text.append(" ")
+        if tag == "a":
+            in_link = not token[2]
         if not tag or tag == "br" or tag in INLINE:
             continue
         end_block()
         if token[2]:
-            if any(tag == open_tag for open_tag, _, _ in stack):
+            if open_tags[tag]:
                 while stack[-1][0] != tag:
                     close()
                 close()
@@ -97,103 +149,97 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[str
             while stack[-1][0] in ENDED_BY and (ENDED_BY[stack[-1][0]] is None
                                                 or tag in ENDED_BY[stack[-1][0]]):
                 close()
-            name = element_name(tag, token[4])
-            stack[-1][2].append(name)
-            stack.append((tag, f"{stack[-1][1]}>{name}", []))
-    text.append(html[at:])
+            stack.append((tag, page.add(stack[-1][1], element_name(tag, token[4])), []))
+            open_tags[tag] += 1
+    add_text(html[at:])
     end_block()
     while len(stack) > 1:
         close()
-    return blocks, layouts
+    return page
 
 
 def observed_nodes(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each text and each row of children was seen in a node of a host's pages."""
+    """How often each content was seen in a node of a host's pages."""
     for batch in pages:
         seen: Counter = Counter()
         for host, html in zip(batch["host"], batch["html"]):
-            for kind, found in zip(("text", "layout"), page_blocks(html)):
-                # A site's own name is no difference between it and its pages.
-                seen.update((host, path, kind, xxhash.xxh3_64_intdigest(value.replace(host, ""))
-                             - (1 << 63)) for path, value in found)
+            page = read_page(html, host)
+            known = [article or bool(ARTICLE.match(name))
+                     for article, name in zip(page.in_article, page.names)]
+            seen.update((host, *node) for node in
+                        list(zip(page.paths, known, page.contents))[1:])
         yield pd.DataFrame([(*key, n) for key, n in seen.items()],
-                           columns=["host", "path", "kind", "value", "times"])
+                           columns=["host", "path", "article", "content", "times"])
 
 
-def _variety(times: Column) -> tuple[Column, Column]:
-    """Number of observations, and their entropy as a share of the largest possible."""
-    total = F.sum(times)
+def site_trees(pages: DataFrame) -> DataFrame:
+    """Importance of every node: host, path and importance, from host and html.
+
+    Importance is the entropy of a node's contents as a share of the largest possible.
+    """
+    seen = pages.mapInPandas(observed_nodes, "host string, path long, article boolean, "
+                                             "content long, times long")
+    times, total = F.col("times"), F.sum("times")
     entropy = F.log(total) - F.sum(times * F.log(times)) / total
-    return total, F.coalesce(F.try_divide(entropy, F.log(total)), F.lit(1.0))
+    nodes = (seen.groupBy("host", "path", "article", "content").agg(total.alias("times"))
+             .groupBy("host", "path", "article").agg(
+                 total.alias("total"),
+                 F.coalesce(F.try_divide(entropy, F.log(total)), F.lit(1.0)).alias("variety")))
+    known = F.when(F.col("article"), ARTICLE_PAGES).otherwise(CONTENT_PAGES)
+    return nodes.select("host", "path", ((F.col("variety") * F.col("total") + known)
+                                         / (F.col("total") + known)).alias("importance"))
 
 
-def site_trees(pages: DataFrame) -> DataFrame:
-    """Importance of every node: host, path and importance, from host and html."""
-    seen = pages.mapInPandas(observed_nodes, "host string, path string, kind string, value long, "
-                                             "times long")
-    total, variety = _variety(F.col("times"))
-    nodes = written(seen.groupBy("host", "path", "kind", "value").agg(F.sum("times").alias("times"))
-                    .groupBy("host", "path", "kind").agg(total.alias("total"),
-                                                         variety.alias("variety")), "nodes")
-    # Texts speak for the element that holds them and for all elements around it.
-    names = F.split("path", ">")
-    around = F.transform(F.sequence(F.lit(2), F.size(names)),
-                         lambda n: F.array_join(F.slice(names, 1, n), ">"))
-    texts = (nodes.where("kind = 'text' and path <> ''")
-             .select("host", F.explode(around).alias("path"), "total", "variety")
-             .groupBy("host", "path").agg(
-                 F.sum("total").alias("total"),
-                 (F.sum(F.col("variety") * F.col("total")) / F.sum("total")).alias("texts")))
-    layouts = nodes.where("kind = 'layout'").select("host", "path", F.col("variety").alias("layout"))
-    known = F.when(F.col("path").rlike(r">(article|main)\b"), ARTICLE_PAGES).otherwise(CONTENT_PAGES)
-    varied = F.greatest("texts", F.when(F.col("total") > 1, F.col("layout")))
-    return texts.join(layouts, ["host", "path"], "left").select(
-        "host", "path", ((varied * F.col("total") + known) / (F.col("total") + known))
-        .alias("importance"))
-
-
-def elements_around(path: str) -> Iterator[str]:
-    """The path itself and those of all elements around it, from the inside out."""
-    while path:
-        yield path
-        path = path.rpartition(">")[0]
-
-
-def frames_page(path: str) -> bool:
-    """Whether the name of an element says that it frames a page; headers of articles do not."""
-    outer, _, name = path.rpartition(">")
-    return bool(FRAME.search(name) or re.match(r"header\b", name)
-                and "article" not in outer and "main" not in outer)
-
-
-def framing_elements(blocks: list[tuple[str, str]]) -> set[str]:
-    """Paths of the elements that frame a page with these blocks.
+def frames_page(name: str, in_article: bool) -> bool:
+    """Whether the name of an element says that it frames a page.
+
+    Headers of articles do not, nor do paragraphs of articles, whatever their class.
+    """
+    if in_article and re.match(r"p\b", name):
+        return False
+    return bool(FRAME_TAG.match(name) or FRAME_CLASS.search(name)
+                or not in_article and HEADER.match(name))
+
+
+def without_branches(page: Page, roots: set[int]) -> list[tuple[int, str]]:
+    """The blocks of ``page`` that stand in none of the elements ``roots``."""
+    gone = [False] * len(page.names)
+    for element, parent in enumerate(page.parents):
+        gone[element] = element in roots or element > 0 and gone[parent]
+    return [(element, text) for element, text in page.blocks if not gone[element]]
+
+
+def framing_elements(page: Page) -> set[int]:
+    """The elements that frame a page.
 
     An element that holds the article is none, whatever its name.  The article is the longest
     one in the fewest framing elements; without any, whatever holds most of the text counts.
     """
-    length: Counter = Counter()
-    for path, text in blocks:
-        for element in elements_around(path):
-            length[element] += len(text)
-    named = {path for path in length if frames_page(path)}
-    if not named:
-        return named
-    articles = [path for path in length if ARTICLE.match(path.rpartition(">")[2])]
-    if articles:
-        article = min(articles, key=lambda path: (
-            sum(element in named for element in elements_around(path)), -length[path], path))
-        return named - set(elements_around(article))
-    total = sum(len(text) for _, text in blocks)
-    return {path for path in named if 2 * length[path] <= total}
-
-
-def main_text(html: str | None, cut: set[str]) -> str:
+    named = {element for element, name in enumerate(page.names)
+             if frames_page(name, page.in_article[element])}
+    length, depth = [0] * len(page.names), [0] * len(page.names)
+    for element, text in page.blocks:
+        length[element] += len(text)
+    for element in range(len(page.names) - 1, 0, -1):
+        length[page.parents[element]] += length[element]
+    for element in range(1, len(page.names)):
+        depth[element] = depth[page.parents[element]] + (element in named)
+    articles = [element for element, name in enumerate(page.names)
+                if length[element] and ARTICLE.match(name)]
+    if not articles:
+        return {element for element in named if 2 * length[element] <= length[0]}
+    element = min(articles, key=lambda e: (depth[e], -length[e], e))
+    while element > 0:
+        named.discard(element)
+        element = page.parents[element]
+    return named
+
+
+def main_text(html: str | None, cut: set[int]) -> str:
     """The text of a page without the branches that begin at the paths ``cut`` and its frame."""
-    def without(gone: set[str], blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-        return [(path, text) for path, text in blocks if gone.isdisjoint(elements_around(path))]
-    blocks = without(cut, page_blocks(html)[0])
-    return "\n".join(text for _, text in without(framing_elements(blocks), blocks))
+    page = read_page(html)
+    page.blocks = without_branches(page, {e for e, path in enumerate(page.paths) if path in cut})
+    return "\n".join(text for _, text in without_branches(page, framing_elements(page)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

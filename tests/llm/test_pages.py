@@ -5,7 +5,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import html_tree, url_filter, warc
@@ -41,6 +43,37 @@ def test_names_of_elements_around_the_article_do_not_empty_a_page(spark):
     assert {r.page_id: r.text for r in got} == {n: f"Story {n} begins" for n in range(60)}
 
 
+@pytest.mark.parametrize("inside", ["<p data-id='related'>{}", "<p class='share'>{}",
+                                    "<div class='header'>{}</div>"])
+def test_article_text_stays_whatever_its_names(inside):
+    page = f"<body><article><h1>Title</h1>{inside.format('Some words')}</article></body>"
+    assert html_tree.main_text(page, set()) == "Title\nSome words"
+
+
+@pytest.mark.parametrize("name", ["top-menu", "site-footer", "mainnav", "user-comments", "site-header"])
+def test_compound_names_frame_a_page(name):
+    page = f"<body><div class='{name}'>Frame</div><p>The story, which is longer</p></body>"
+    assert html_tree.main_text(page, set()) == "The story, which is longer"
+
+
+def test_tree_cuts_repeated_parts_and_changing_menus_without_names(spark):
+    rows = [(n, f"http://s{n % 2}.example/", "<body><ul>" + "".join(
+        f"<li><a href=/{n}{i}>Entry {n} {i}</a></li>" for i in range(4 + n % 3))
+        + f"</ul><div>All rights reserved</div><section><p>Story {n}</p><p>It ends {n}</p></section>")
+        for n in range(60)]
+    got = html_tree.extract_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.page_id: r.text for r in got} == {n: f"Story {n}\nIt ends {n}" for n in range(60)}
+
+
+def test_deeply_nested_pages_take_memory_in_proportion():
+    depth = 20_000
+    tracemalloc.start()
+    text = html_tree.main_text("<div class=a>x" * depth + "</p></section>" * depth, set())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.count("x") == depth and peak < 50_000_000
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     rules = [("allow", "org", "/"), ("block", "bad.org", "/x/"), ("allow", "ok.bad.org", "/x/")]
     urls = ["http://a.org/p", "http://BAD.org/x/1", "http://ok.bad.org/x/2", "http://notbad.org/x/",
