@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from reelhouse.plans import (analytics, deliveries, events, history, late_events,
+from reelhouse.plans import (activity, analytics, deliveries, events, history, late_events,
                              likes_by_country, model, recommendations, users, videos, warehouse)
 from reelhouse.session import build_session
 
-MODULES = [analytics, recommendations, likes_by_country, late_events, users, videos, events,
+MODULES = [analytics, activity, recommendations, likes_by_country, late_events, users, videos, events,
            history, warehouse, deliveries, model]
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
 # Far-future end of the current version of a type-2 dimension row.
 OPEN_END = "2100-12-25 05:30:00"
 

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.scalars import datetime_to_epoch, epoch_to_datetime
+from reelhouse.functions.scalars import FIRST_SECOND, LAST_SECOND, epoch_to_datetime
+from reelhouse.operators.asof import as_of_join
 from reelhouse.operators.events import distinct_events
-from reelhouse.operators.joins import join_in_parts
-from reelhouse.plans.history import run_scd2_apply_batches
+from reelhouse.plans.history import run_scd2_apply_batches, user_versions
 from reelhouse.sources.tables import read_table
 
-# The seconds of the years 1 to 9999.
-FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
-
 
 def likes_by_country(raw: DataFrame, dim_users: DataFrame) -> DataFrame:
     """day, country and likes, each distinct like counted once.
@@ -25,13 +22,7 @@ def likes_by_country(raw: DataFrame, dim_users: DataFrame) -> DataFrame:
              .where((F.col("event") == "like")
                     & F.col("timestamp").between(FIRST_SECOND, LAST_SECOND))
              .groupBy("user_id", "timestamp").agg(F.count(F.lit(1)).alias("n")))
-    versions = dim_users.select(F.col("id").alias("user_id"), "key", "country",
-                                datetime_to_epoch("effective_start").alias("start"),
-                                datetime_to_epoch("effective_end").alias("end"))
-    fits = (F.col("start") <= F.col("timestamp")) & (F.col("timestamp") < F.col("end"))
-    order = F.when(fits, F.struct(-F.col("start"), F.col("key")))
-    placed = join_in_parts(likes, versions, "user_id", by="timestamp", how="left") \
-        .groupBy("user_id", "timestamp", "n").agg(F.min_by("country", order).alias("country"))
+    placed = as_of_join(likes, user_versions(dim_users), "user_id", "timestamp", ["key", "country"])
     return placed.groupBy(F.to_date(epoch_to_datetime("timestamp")).alias("day"), "country") \
         .agg(F.sum("n").alias("likes"))
 
