@@ -29,8 +29,9 @@ CODE_BYTES = 8
 WINDOW_WORDS = 8
 ORDINARY_STEMS = 7_500
 #: A stem is typical of toxic texts if it surely (by so many standard errors) is more than so
-#: many times as frequent there.  Slight differences would count as much as insults do.
-TYPICAL_ERRORS, TYPICAL_TIMES = 3, 4
+#: many times as frequent there.  Slight differences would count as much as insults do.  Of these
+#: numbers of times, training takes the one that tells its own folds apart best.
+TYPICAL_ERRORS, TYPICAL_TIMES = 3, (2, 4, 8)
 #: Both kinds count as if one more text had this share of a stem, so that few texts prove little.
 DOUBT = 0.02
 #: Shorter texts count as so long, lest each of their words seems frequent.
@@ -85,10 +86,9 @@ class StemShares:
 class CompressionDistance:
     """Measures documents against dictionaries trained on texts of both kinds."""
 
-    def __init__(self, shares: StemShares, ordinary: np.ndarray, toxic: np.ndarray):
+    def __init__(self, shares: StemShares, ordinary: np.ndarray, toxic: np.ndarray, times: int):
         (there, there_error), (here, here_error) = map(shares.frequency, (ordinary, toxic))
-        excess = ((here - TYPICAL_TIMES * there)
-                  / np.sqrt(here_error + TYPICAL_TIMES ** 2 * there_error))
+        excess = (here - times * there) / np.sqrt(here_error + times ** 2 * there_error)
         order = np.argsort(excess, kind="stable")
         typical = order[excess[order] >= TYPICAL_ERRORS]
         # Ordinary texts may hold typical stems too, but only the toxic dictionary has them.
@@ -135,22 +135,27 @@ class ToxicityModel:
     def __init__(self, texts: list[str | None], toxic: list[int]):
         parts, labels = [list(map(intern, stems(t))) for t in texts], np.array(toxic, int)
         shares = StemShares(parts)
-        self.distance = CompressionDistance(shares, labels == 0, labels == 1)
         fold = np.arange(len(parts)) % FOLDS
-        found = np.zeros(len(parts))
-        for turn in range(FOLDS):
-            others = [(labels == kind) & (fold != turn) for kind in (0, 1)]
-            found[fold == turn] = list(CompressionDistance(shares, *others).of(
-                p for p, f in zip(parts, fold) if f == turn))
-        self.weights = logistic_fit(np.log1p(found), labels)
+        least = np.inf
+        for times in TYPICAL_TIMES:
+            found = np.zeros(len(parts))
+            for turn in range(FOLDS):
+                others = [(labels == kind) & (fold != turn) for kind in (0, 1)]
+                found[fold == turn] = list(CompressionDistance(shares, *others, times).of(
+                    p for p, f in zip(parts, fold) if f == turn))
+            weights, loss = logistic_fit(np.log1p(found), labels)
+            if loss < least:
+                least, self.times, self.weights = loss, times, weights
+        self.distance = CompressionDistance(shares, labels == 0, labels == 1, self.times)
 
     def scores(self, texts: Iterator[str | None]) -> np.ndarray:
         found = np.log1p(np.fromiter(self.distance.of(map(stems, texts)), float))
         return 1 / (1 + np.exp(-(self.weights[0] + self.weights[1] * found)))
 
 
-def logistic_fit(values: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:
-    """Intercept and slope of a logistic regression, by Newton's method."""
+def logistic_fit(values: np.ndarray, labels: np.ndarray, ridge: float = 0.01
+                 ) -> tuple[np.ndarray, float]:
+    """Intercept and slope of a logistic regression, by Newton's method, and its loss."""
     x = np.column_stack([np.ones(len(values)), values])
     weights = np.zeros(2)
     for _ in range(50):
@@ -158,7 +163,7 @@ def logistic_fit(values: np.ndarray, labels: np.ndarray, ridge: float = 0.01) ->
         slope = x.T @ (labels - p) - ridge * weights
         weights = weights + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(2),
                                             slope)
-    return weights
+    return weights, float(np.logaddexp(0, np.where(labels == 1, -1, 1) * (x @ weights)).sum())
 
 
 def held_out(doc_id: str = "doc_id"):
