@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.scalars import datetime_to_epoch, epoch_to_datetime
 from reelhouse.operators.windows import running_max
+from reelhouse.session import new_path
+from reelhouse.sources.files import write_parquet
 from reelhouse.sources.tables import read_table
 from reelhouse.streaming.activity import streamed_arrivals
 
@@ -148,10 +150,20 @@ def trending_videos(arrivals: DataFrame, top: int = TOP) -> DataFrame:
         "video_id", "hour", (F.lead("hour").over(by_hour) - 1).alias("last"),
         *[F.sum(c).over(until_now).alias(c) for c in ("likers", "before")])
     last = F.least("last", F.lit((newest or 0) // HOUR - 1))
-    lists = (levels.withColumn("last", last)
-             .where((F.col("likers") > F.col("before")) & (F.col("hour") <= F.col("last")))
-             .select(F.explode(F.sequence("hour", "last")).alias("hour"), "video_id", "likers",
-                     (F.col("likers") - F.col("before")).alias("rise")))
+    rising = write_parquet(
+        levels.withColumn("last", last)
+        .where((F.col("likers") > F.col("before")) & (F.col("hour") <= F.col("last")))
+        .select("hour", "last", "video_id", "likers",
+                (F.col("likers") - F.col("before")).alias("rise")),
+        new_path(arrivals.sparkSession, "rising-videos"))
+    lists = rising.withColumn("hour", F.explode(F.sequence("hour", "last"))).drop("last")
+    # Videos are counted per rise first, so that only those near the top of an hour are sorted.
+    higher = (Window.partitionBy("hour").orderBy(F.desc("rise"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    least = (lists.groupBy("hour", "rise").agg(F.count("*").alias("videos"))
+             .withColumn("higher", F.coalesce(F.sum("videos").over(higher), F.lit(0)))
+             .where(F.col("higher") < top).groupBy("hour").agg(F.min("rise").alias("least")))
+    lists = lists.join(F.broadcast(least), "hour").where("rise >= least").drop("least")
     order: list[Column] = [F.desc("rise"), F.desc("likers"), F.asc("video_id")]
     rank = F.row_number().over(Window.partitionBy("hour").orderBy(*order))
     return lists.withColumn("rank", rank).where(F.col("rank") <= top).select(
