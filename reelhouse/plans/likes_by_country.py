@@ -18,7 +18,7 @@ def likes_by_country(raw: DataFrame, dim_users: DataFrame) -> DataFrame:
     The country is that of the liker's version in force at the time of the like; of several, the
     one that began last, then the one with the smallest key.  It is NULL when none was.
     """
-    likes = (distinct_events(raw)
+    likes = (distinct_events(raw, by=["user_id", "timestamp"])
              .where((F.col("event") == "like")
                     & F.col("timestamp").between(FIRST_SECOND, LAST_SECOND))
              .groupBy("user_id", "timestamp").agg(F.count(F.lit(1)).alias("n")))
