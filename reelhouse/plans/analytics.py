@@ -170,21 +170,26 @@ def orphan_likes(raw: DataFrame) -> DataFrame:
 
 def unknown_references(raw: DataFrame, users: DataFrame, deltas: DataFrame,
                        videos: DataFrame) -> DataFrame:
-    """How many distinct events name a user or a video that the user and video files lack."""
-    events = distinct_events(raw)
-    user_ids = users.select("id").unionByName(deltas.select("id")) \
-        .where(F.col("id").isNotNull()).distinct()
-    video_ids = videos.select("id").where(F.col("id").isNotNull()).distinct()
-
-    def unknown(column: str, known: DataFrame, name: str) -> DataFrame:
-        # Counted per id first, so that a popular id is one row in the join.
-        counts = events.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).count()
-        return counts.join(known, "id", "left_anti") \
-            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("events")) \
-            .select(F.lit(name).alias("check_name"), "events")
-
-    return unknown("user_id", user_ids, "unknown_user") \
-        .unionByName(unknown("video_id", video_ids, "unknown_video"))
+    """How many distinct events name a user or a video that the user and video files lack.
+
+    Events and files are grouped by id together.  Spark would move an anti join with the files
+    below the counting, where all events of a popular video meet in one task.
+    """
+    def ids(table: DataFrame, check_name: str) -> DataFrame:
+        return table.select(F.lit(check_name).alias("check_name"), "id", F.lit(0).alias("n"),
+                            F.lit(True).alias("known"))
+
+    named = distinct_events(raw, by=EVENT_COLUMNS).select(F.inline(F.array(
+        F.struct(F.lit("unknown_user").alias("check_name"), F.col("user_id").alias("id")),
+        F.struct(F.lit("unknown_video").alias("check_name"), F.col("video_id").alias("id")))))
+    counts = (named.select("check_name", "id", F.lit(1).alias("n"), F.isnull("id").alias("known"))
+              .unionByName(ids(users, "unknown_user")).unionByName(ids(deltas, "unknown_user"))
+              .unionByName(ids(videos, "unknown_video"))
+              .groupBy("check_name", "id")
+              .agg(F.sum("n").alias("n"), F.bool_or("known").alias("known")).where(~F.col("known")))
+    checks = ["unknown_user", "unknown_video"]
+    return counts.agg(*[F.coalesce(F.sum(F.when(F.col("check_name") == c, F.col("n"))), F.lit(0))
+                        .alias(c) for c in checks]).unpivot([], checks, "check_name", "events")
 
 
 def event_duplicates(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+import samples as S
 from reelhouse.operators.asof import as_of_join
 from reelhouse.operators.parts import in_parts
+from reelhouse.plans.analytics import unknown_references
 
 
 @pytest.fixture
@@ -29,3 +31,17 @@ def test_as_of_join_keeps_its_tasks_apart(spark, large_tables):
     placed = as_of_join(facts, versions, "id", "at", ["name"])
     assert placed.rdd.getNumPartitions() == large_tables
     assert placed.where("name = 'a'").count() == 45
+
+
+def test_unknown_references_count_before_they_look_up(spark, large_tables):
+    # Video 77 is missing and popular; a join on the video would bring all its events to one task.
+    raw = S.raw_events(spark, [S._plain(n % 5, 77, "like", n) for n in range(50)]
+                       + [S._plain(1, 77, "like", 1), S._plain(None, None, "like", 1)])
+    users = S.users(spark).limit(0)
+    known = users.unionByName(spark.createDataFrame([(n,) for n in (0, 1, 2, None)], "id long"),
+                              allowMissingColumns=True)
+    found = unknown_references(raw, known, users, S.videos(spark).limit(0))
+    assert {tuple(r) for r in found.collect()} == {("unknown_user", 20), ("unknown_video", 50)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    nothing = unknown_references(raw.limit(0), users, users, S.videos(spark).limit(0))
+    assert {tuple(r) for r in nothing.collect()} == {("unknown_user", 0), ("unknown_video", 0)}
